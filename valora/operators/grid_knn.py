@@ -1,0 +1,87 @@
+"""k nearest neighbours through a spatial grid, for very large reference sets.
+
+References are placed in square cells of side ``cell`` over two of the
+features (standardised latitude and longitude).  Cells holding more than
+``target`` rows are split into salted sub-groups by a hash of the row id, so
+no group grows with a hot cell (for example a default geocoder point shared
+by a third of the listings).  Each query is copied to the 3 x 3 block of
+cells around its own, to every salt of those cells, and each (cell, salt)
+group computes a local top-k with numpy in a grouped ``applyInPandas``.
+
+The result is certified: a reference outside the 3 x 3 block is farther than
+``cell`` in the plane, hence farther than ``cell`` overall, so a query whose
+k-th candidate lies within ``cell`` has its exact answer.  The remaining
+queries (too few candidates nearby) go through the exact broadcast search.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from valora.operators import knn
+from valora.shipping import ship_by_value
+
+ship_by_value(__name__)
+
+CELL = 0.25
+TARGET_GROUP = 20000
+
+
+def _local_top_k(k: int, features: list[str]):
+    def run(refs: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        if len(refs) == 0 or len(queries) == 0:
+            return _frame([], [], [], [])
+        x = refs[features].to_numpy(dtype=float)
+        ids = refs["ref_id"].to_numpy(dtype=object).astype(str)
+        vals = refs["value"].to_numpy(dtype=float)
+        out_q, out_r, out_d, out_v = [], [], [], []
+        for qid, qrow in zip(queries["query_id"], queries[features].to_numpy(dtype=float)):
+            d = np.sqrt(((x - qrow) ** 2).sum(axis=1))
+            order = np.lexsort((ids, d))[:k]
+            out_q += [str(qid)] * len(order)
+            out_r += [str(i) for i in ids[order]]
+            out_d += [float(v) for v in d[order]]
+            out_v += [float(v) for v in vals[order]]
+        return _frame(out_q, out_r, out_d, out_v)
+    return run
+
+
+def _frame(q, r, d, v) -> pd.DataFrame:
+    return pd.DataFrame({"query_id": pd.Series(q, dtype=object), "ref_id": pd.Series(r, dtype=object),
+                         "dist": pd.Series(d, dtype="float64"), "value": pd.Series(v, dtype="float64")})
+
+
+def nearest_by_grid(queries: DataFrame, refs: DataFrame, features: list[str], plane: tuple[str, str],
+                    k: int = knn.K, cell: float = CELL, target: int = TARGET_GROUP,
+                    query_id: str = "id", ref_id: str = "id", value: str = "preco") -> DataFrame:
+    """query_id, ref_id, dist, value, rank of the k nearest references."""
+    fx, fy = plane
+    cx = lambda c: F.floor(F.col(c) / F.lit(cell)).cast("long")
+    r = refs.select(F.col(ref_id).alias("ref_id"), F.col(value).cast("double").alias("value"),
+                    *[F.col(f).cast("double").alias(f) for f in features])
+    r = r.withColumns({"gx": cx(fx), "gy": cx(fy)})
+    sizes = r.groupBy("gx", "gy").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sizes.withColumn("salts", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(target))).cast("int"))
+    r = r.join(sizes.select("gx", "gy", "salts"), ["gx", "gy"]).withColumn(
+        "salt", F.pmod(F.xxhash64("ref_id"), F.col("salts")).cast("int")).drop("salts")
+    q = queries.select(F.col(query_id).alias("query_id"), *[F.col(f).cast("double").alias(f) for f in features])
+    offs = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    q = q.withColumn("o", F.explode(offs)).withColumns({
+        "gx": cx(fx) + F.col("o.dx"), "gy": cx(fy) + F.col("o.dy")}).drop("o")
+    q = q.join(sizes.select("gx", "gy", "salts"), ["gx", "gy"])
+    q = q.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
+    schema = "query_id string, ref_id string, dist double, value double"
+    cand = r.groupBy("gx", "gy", "salt").cogroup(q.groupBy("gx", "gy", "salt")).applyInPandas(
+        _local_top_k(k, features), schema)
+    w = Window.partitionBy("query_id").orderBy("dist", "ref_id")
+    top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).checkpoint()
+    ok = top.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.max("dist").alias("far")).where(
+        (F.col("n") >= k) & (F.col("far") <= F.lit(cell))).select("query_id")
+    certified = top.join(ok, "query_id")
+    rest = queries.join(ok.withColumnRenamed("query_id", query_id), query_id, "left_anti")
+    exact = knn.nearest(rest, refs, features, k, query_id=query_id, ref_id=ref_id, value=value)
+    return certified.select("query_id", "ref_id", "dist", "value", "rank").unionByName(
+        exact.select("query_id", "ref_id", "dist", "value", "rank"))
