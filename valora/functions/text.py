@@ -67,12 +67,14 @@ def property_id(*cols: str | Column) -> Column:
 def first_lexicon_match(text: str | Column, names: Sequence[str]) -> Column:
     """First name, in list order, that occurs inside ``text`` (folded, lower
     case); null when none does or the text is null."""
-    folded = fold_accents(F.lower(col_of(text)))
     if not names:
         return F.lit(None).cast("string")
     arr = F.array(*[F.lit(n) for n in names])
-    hits = F.filter(arr, lambda w: F.instr(folded, w) > 0)
-    return F.when(folded.isNull(), F.lit(None)).otherwise(F.try_element_at(hits, F.lit(1)))
+    # The text is folded once and bound as a lambda argument, not repeated
+    # inside the per-name test.
+    folded = F.array(fold_accents(F.lower(col_of(text))))
+    hits = F.transform(folded, lambda t: F.try_element_at(F.filter(arr, lambda w: F.instr(t, w) > 0), F.lit(1)))
+    return F.try_element_at(hits, F.lit(1))
 
 
 def title_runs(c: str | Column) -> Column:
