@@ -91,9 +91,10 @@ def price_model_training_rows(spark: SparkSession, base: str) -> DataFrame:
     return training_rows_from(training_base(spark, base))
 
 
-def knn_base_from(kb: DataFrame, auctions: DataFrame) -> DataFrame:
+def knn_base_from(kb: DataFrame, auctions: DataFrame, kb_i: DataFrame | None = None) -> DataFrame:
     """KB rows with imputed coordinates and every comparable feature present."""
-    kb_i, _ = imputed_kb_and_auctions(kb, auctions)
+    if kb_i is None:
+        kb_i, _ = imputed_kb_and_auctions(kb, auctions)
     rows = kb.drop("latitude", "longitude").join(kb_i.select("id", "latitude", "longitude"), "id")
     need = features.KNN_FEATURES + ["preco"]
     cond = None
@@ -111,14 +112,16 @@ def feature_moments(spark: SparkSession, base: str) -> DataFrame:
     return features.feature_moments(knn_base(spark, base))
 
 
-def auction_knn_features_from(kb: DataFrame, auctions: DataFrame, imputer: DataFrame) -> DataFrame:
+def auction_knn_features_from(kb: DataFrame, auctions: DataFrame, imputer: DataFrame,
+                              moments: DataFrame | None = None, au_i: DataFrame | None = None) -> DataFrame:
     """Auction features (area, imputed counts, imputed coordinates) on the KB scale."""
-    _, au_i = imputed_kb_and_auctions(kb, auctions)
+    if au_i is None or moments is None:
+        kb_i, au_i = imputed_kb_and_auctions(kb, auctions)
+        moments = features.feature_moments(knn_base_from(kb, auctions, kb_i))
     rooms = auction_rooms(auctions, imputer)
     rows = (auctions.select("id", "tamanho", "preco_atual")
             .join(rooms, "id")
             .join(au_i.select("id", "latitude", "longitude"), "id"))
-    moments = features.feature_moments(knn_base_from(kb, auctions))
     return features.standardize(rows, moments)
 
 
