@@ -176,6 +176,12 @@ def append_history_job(spark: SparkSession, rows: DataFrame, history_root: str,
     return n
 
 
+def purge_job(spark: SparkSession, base: str, history_root: str) -> str:
+    """Rewrite the listing history without observations older than the oldest
+    auction row, as a new version under ``history_root``."""
+    return publish_version(purge_history_before_oldest_auction(spark, base), history_root)
+
+
 def dedupe_job(spark: SparkSession, base: str, out_root: str) -> dict[str, dict]:
     """Rewrite each portal's register and history without matched listings.
 
