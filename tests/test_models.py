@@ -103,3 +103,17 @@ def test_neighborhood_clusters_and_report(spark, sf0001):
     assert val.count() == hood.shape[0]
     rep = clustering.cluster_means_report(spark, sf0001).collect()
     assert {r.level for r in rep} <= {"neighborhood", "general"}
+
+
+def test_large_neighbourhoods_use_distributed_search(spark, sf0001):
+    rows = clustering.cluster_rows(spark, sf0001)
+    counts = sorted((r["count"] for r in rows.where("bairro IS NOT NULL").groupBy("bairro").count().collect()),
+                    reverse=True)
+    bound = counts[1] if counts[1] < counts[0] else counts[0] - 1
+    out = clusters.neighborhood_clusters(rows, max_group_rows=bound).toPandas()
+    sizes = out.groupby("bairro")["id"].transform("count")
+    big = out[(sizes > bound) & out["bairro"].notna()]
+    assert len(big) > 0 and big["neighborhood_cluster"].notna().all()
+    for _, g in big.groupby("bairro"):
+        assert g["k"].nunique() == 1 and g["neighborhood_cluster"].max() < g["k"].iloc[0]
+    assert len(out) == rows.count()

@@ -177,9 +177,14 @@ def _group_search(pdf: pd.DataFrame, features: list[str], ks: list[int], seed: i
 
 
 NEIGHBORHOOD_SCHEMA = "id string, bairro string, neighborhood_cluster int, k int, silhouette double"
+# Neighbourhoods above this many rows are clustered with the distributed
+# search (Spark ML k-means, partitioned silhouette) instead of one pandas
+# group, so no task holds a neighbourhood that grows with the data.
+MAX_GROUP_ROWS = 50000
 
 
-def neighborhood_clusters(rows: DataFrame, ks=NEIGHBORHOOD_K, seed: int = SEED) -> DataFrame:
+def neighborhood_clusters(rows: DataFrame, ks=NEIGHBORHOOD_K, seed: int = SEED,
+                          max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Per raw bairro, best-silhouette clusters of the within-group scaled
     features; small groups, null bairros and the 'not found' bairro stay
     unlabelled."""
@@ -192,4 +197,14 @@ def neighborhood_clusters(rows: DataFrame, ks=NEIGHBORHOOD_K, seed: int = SEED)
         return res.astype({"neighborhood_cluster": "Int32", "k": "Int32", "silhouette": "float64"})
 
     sel = rows.select("id", "bairro", *[F.col(c).cast("double") for c in feats])
-    return sel.groupBy("bairro").applyInPandas(search, NEIGHBORHOOD_SCHEMA)
+    sizes = sel.groupBy("bairro").agg(F.count(F.lit(1)).alias("_n"))
+    big = [r["bairro"] for r in sizes.where(
+        (F.col("_n") > max_group_rows) & F.col("bairro").isNotNull() & (F.col("bairro") != UNLABELLED_BAIRRO)
+    ).select("bairro").collect()]
+    small = sel.where(F.col("bairro").isNull() | ~F.col("bairro").isin(big)) if big else sel
+    out = small.groupBy("bairro").applyInPandas(search, NEIGHBORHOOD_SCHEMA)
+    for b in big:
+        labelled, _ = general_clusters(sel.where(F.col("bairro") == b), ks, seed)
+        out = out.unionByName(labelled.select(
+            "id", "bairro", F.col("general_cluster").alias("neighborhood_cluster"), "k", "silhouette"))
+    return out
