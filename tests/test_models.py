@@ -1,8 +1,6 @@
 """Invariants of the learned steps: geo clusters, split, clusters, price model."""
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from valora.operators import clusters, model
 from valora.plans import clustering, imputation, pricing, ranking

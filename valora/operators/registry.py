@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from valora.functions.text import property_id
 from valora.operators.impute import attach_one_row
 from valora.operators.keep import keep_last
-from valora.sources.tables import REGISTER_COLUMNS
 
 # Not-null columns of the listing register, in the order they are checked.
 REQUIRED_LISTING_COLUMNS = ["id", "source", "datahora", "n_quartos", "n_banheiros", "n_garagem", "rua"]
@@ -82,7 +81,3 @@ def id_check(register: DataFrame) -> DataFrame:
     computed = property_id("rua", "bairro", "cidade")
     return register.select("source", "id", computed.alias("computed_id")).withColumn(
         "matches", F.col("computed_id") == F.col("id"))
-
-
-__all__ = ["validate_rows", "upsert_register", "purge_before_oldest", "oldest_observation",
-           "latest_observation", "id_check", "REGISTER_COLUMNS"]

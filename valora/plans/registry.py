@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from valora.operators import dedupe, geo, registry
 from valora.plans import inputs
-from valora.plans.sql_common import fold
 from valora.session import list_dir, path_exists
 from valora.sources.tables import PORTALS, REGISTER_COLUMNS, read_table, table_exists
 

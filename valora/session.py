@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,11 +36,6 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{base}/valora/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can list a local folder."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop's FileSystem (works for any scheme)."""
     jvm = spark.sparkContext._jvm
@@ -58,7 +52,3 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
-
-
-def env_flag(name: str, default: str = "") -> str:
-    return os.environ.get(name, default)
