@@ -80,3 +80,10 @@ def test_average_rank_laws(spark):
     for i, v in enumerate(vals):
         if v is not None:
             assert desc[i] == 1 + sum(1 for x in present if x > v)
+
+
+def test_combining_marks_fold_like_composed_letters(spark):
+    composed, split = "São João Ção", "Sa\u0303o Joa\u0303o C\u0327a\u0303o"
+    a, b = spark.createDataFrame([(composed,), (split,)], "t string").select(
+        text.fold_name("t").alias("name"), text.property_id("t").alias("id")).collect()
+    assert a == b and a.name == "sao joao cao"

@@ -115,3 +115,16 @@ def test_large_neighbourhoods_use_distributed_search(spark, sf0001):
     for _, g in big.groupby("bairro"):
         assert g["k"].nunique() == 1 and g["neighborhood_cluster"].max() < g["k"].iloc[0]
     assert len(out) == rows.count()
+
+
+def test_cluster_statistics_cover_all_rows(spark, sf0001):
+    rows = clustering.cluster_rows(spark, sf0001).toPandas()
+    found = clustering.cluster_statistics(spark, sf0001).toPandas()
+    assert (found.groupby(["level", "bairro", "cluster"], dropna=False).metric.nunique() == 7).all()
+    known = found[found.n_values > 0]
+    assert ((known["min"] <= known["mean"] + 1e-9) & (known["mean"] <= known["max"] + 1e-9)).all()
+    for metric, own in found[found.level == "general"].groupby("metric"):
+        values = rows[metric].dropna()
+        assert own.n_values.sum() == len(values)
+        if len(values):
+            assert own["min"].min() == values.min() and own["max"].max() == values.max()

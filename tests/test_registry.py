@@ -5,13 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
+from valora.operators import registry as operators
 from valora.plans import registry
 from valora.sources.tables import read_table
 
 
 @pytest.mark.parametrize("name", [
     "validate_listing_rows", "upsert_listing_register", "append_listing_history",
-    "listing_latest_observation", "listing_id_check", "oldest_auction_time",
+    "listing_latest_observation", "listing_price_changes", "listing_id_check", "oldest_auction_time",
     "purge_history_before_oldest_auction", "dedup_match_pairs", "dedupe_portals_against_auctions",
     "null_repeated_coordinates", "outlier_trim_3sigma",
 ])
@@ -84,3 +85,16 @@ def test_write_jobs(spark, sf001):
     report = registry.dedupe_job(spark, sf001, os.path.join(out, "dedupe"))
     assert set(report) == {"portal_a", "portal_b", "portal_c"}
     assert all("deleted_ids" in v for v in report.values())
+
+
+def test_price_changes_of_one_listing(spark):
+    rows = [("2024-01-01 10:00", 100.0), ("2024-01-01 12:00", 90.0), ("2024-01-01 12:00", 80.0), ("2024-01-03 09:00", 95.0),
+            ("2024-01-03 09:00", 95.0), ("2024-01-04 00:00", None), ("2024-01-05 00:00", float("nan")),
+            ("2024-01-09 08:00", 60.0)]
+    history = spark.createDataFrame([("s", "a", t, p) for t, p in reversed(rows)] + [("s", "b", "2024-01-01 00:00", None)],
+                                    "source string, id string, t string, preco double").withColumn(
+        "datahora", F.col("t").cast("timestamp_ntz"))
+    a, b = operators.price_changes(history).orderBy("id").collect()
+    assert (a.days_on_market, a.first_price, a.last_price, a.n_drops, a.n_rises, a.largest_drop) == (8, 100, 60, 2, 1, 35)
+    assert str(a.last_change_at) == "2024-01-09 08:00:00" and abs(a.total_change + 0.4) < 1e-12
+    assert (b.first_price, b.n_drops, b.largest_drop, b.total_change) == (None, 0, 0, None)

@@ -41,8 +41,12 @@ def col_of(c: str | Column) -> Column:
 
 
 def fold_accents(c: str | Column) -> Column:
-    """Replace accented Latin letters by their ASCII base letter; ß -> ss."""
-    return F.replace(F.translate(col_of(c), FOLD_FROM, FOLD_TO), F.lit("ß"), F.lit("ss"))
+    """Replace accented Latin letters by their ASCII base letter; ß -> ss.
+
+    Letters written as a base letter and combining marks lose the marks.
+    """
+    plain = F.replace(F.translate(col_of(c), FOLD_FROM, FOLD_TO), F.lit("ß"), F.lit("ss"))
+    return F.regexp_replace(plain, r"\p{M}", "")
 
 
 def strip_ws(c: str | Column) -> Column:
@@ -122,12 +126,6 @@ def feature_name(c: str | Column) -> Column:
     return F.concat(F.lit("dist_"), F.lower(F.regexp_replace(kept, " ", "_")))
 
 
-def digits_int(c: str | Column) -> Column:
-    """Integer of a text made only of ASCII digits (after trimming), else null."""
-    t = strip_ws(col_of(c))
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("int"))
-
-
 def in_order(values: Iterable[str], c: str | Column) -> Column:
     """Position of a value within a fixed list (for 'first source wins' orders)."""
     expr = None

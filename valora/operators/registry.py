@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valora.functions.text import property_id
@@ -81,3 +81,36 @@ def id_check(register: DataFrame) -> DataFrame:
     computed = property_id("rua", "bairro", "cidade")
     return register.select("source", "id", computed.alias("computed_id")).withColumn(
         "matches", F.col("computed_id") == F.col("id"))
+
+
+def price_changes(history: DataFrame) -> DataFrame:
+    """Price moves of each (source, id): drops, rises, largest drop, total change and days on the market.
+
+    Of several prices at one time the largest counts; null and NaN prices are
+    skipped.  Prices are compared with the one before within each day, then
+    each day's first price with the last of the day before, so the history of
+    a very frequent id is spread over its days.
+    """
+    key, day = ["source", "id"], F.to_date("datahora")
+    seen = history.groupBy(*key).agg(F.min("datahora").alias("first_seen"), F.max("datahora").alias("last_seen"))
+    prices = (history.where(F.col("preco").isNotNull() & ~F.isnan("preco"))
+              .groupBy(*key, "datahora").agg(F.max("preco").alias("preco")).withColumn("day", day))
+    in_day = Window.partitionBy(*key, "day").orderBy("datahora")
+    step = F.col("preco") - F.lag("preco").over(in_day)
+    days = prices.withColumn("step", step).groupBy(*key, "day").agg(
+        F.min("datahora").alias("opened_at"), F.min_by("preco", "datahora").alias("open"),
+        F.max_by("preco", "datahora").alias("close"), F.count_if(F.col("step") < 0).alias("drops"),
+        F.count_if(F.col("step") > 0).alias("rises"), F.min("step").alias("lowest"),
+        F.max(F.when(F.col("step") != 0, F.col("datahora"))).alias("changed_at"))
+    night = F.col("open") - F.lag("close").over(Window.partitionBy(*key).orderBy("day"))
+    moves = days.withColumn("night", night).groupBy(*key).agg(
+        F.min_by("open", "day").alias("first_price"), F.max_by("close", "day").alias("last_price"),
+        (F.sum("drops") + F.count_if(F.col("night") < 0)).alias("n_drops"),
+        (F.sum("rises") + F.count_if(F.col("night") > 0)).alias("n_rises"),
+        F.greatest(-F.min("lowest"), -F.min("night"), F.lit(0.0)).alias("largest_drop"),
+        F.max(F.greatest("changed_at", F.when(F.col("night") != 0, F.col("opened_at")))).alias("last_change_at"))
+    return seen.join(moves, key, "left").select(
+        *key, "first_seen", "last_seen", F.datediff("last_seen", "first_seen").alias("days_on_market"), "first_price",
+        "last_price", F.coalesce("n_drops", F.lit(0)).alias("n_drops"), F.coalesce("n_rises", F.lit(0)).alias("n_rises"),
+        F.coalesce("largest_drop", F.lit(0.0)).alias("largest_drop"), "last_change_at",
+        (F.try_divide("last_price", "first_price") - 1).alias("total_change"))

@@ -51,6 +51,11 @@ def listing_latest_observation(spark: SparkSession, base: str) -> DataFrame:
     return registry.latest_observation(history(spark, base))
 
 
+def listing_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """How each listing's price moved over its history."""
+    return registry.price_changes(history(spark, base))
+
+
 def listing_id_check(spark: SparkSession, base: str) -> DataFrame:
     """Stored listing ids compared with ids recomputed from the address."""
     return registry.id_check(inputs.register(spark, base))
@@ -165,12 +170,8 @@ def append_history_job(spark: SparkSession, rows: DataFrame, history_root: str,
         return 0
     out = todo.select(*registry.HISTORY_COLUMNS, F.col("batch_id").alias("load_batch"),
                       F.to_date("datahora").alias("obs_date"))
-    with_conf = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out.write.mode("overwrite").partitionBy("load_batch", "obs_date").parquet(history_root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", with_conf)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_batch", "obs_date").parquet(history_root))
     batches.write.mode("append").parquet(ledger)
     return n
 
@@ -310,3 +311,19 @@ m AS (SELECT avg(tamanho) AS mt, stddev_pop(tamanho) AS st, avg(preco) AS mp, st
 z AS (SELECT p.id, p.source, p.tamanho, p.preco, (p.tamanho - m.mt) / nullif(m.st, 0) AS z_tamanho,
              (p.preco - m.mp) / nullif(m.sp, 0) AS z_preco FROM present p, m)
 SELECT * FROM z WHERE abs(z_tamanho) < 3 AND abs(z_preco) < 3"""
+
+LISTING_PRICE_CHANGES_SQL = """
+WITH p AS (SELECT source, id, datahora, max(preco) AS preco FROM listing_history
+           WHERE preco IS NOT NULL AND NOT isnan(preco) GROUP BY ALL),
+s AS (SELECT *, preco - lag(preco) OVER (PARTITION BY source, id ORDER BY datahora) AS step FROM p),
+m AS (SELECT source, id, arg_min(preco, datahora) AS first_price, arg_max(preco, datahora) AS last_price,
+             count(*) FILTER (step < 0) AS n_drops, count(*) FILTER (step > 0) AS n_rises,
+             greatest(-min(step), 0) AS largest_drop, max(datahora) FILTER (step <> 0) AS last_change_at
+      FROM s GROUP BY ALL),
+h AS (SELECT source, id, min(datahora) AS first_seen, max(datahora) AS last_seen FROM listing_history GROUP BY ALL)
+SELECT h.source, h.id, first_seen, last_seen, date_diff('day', first_seen::DATE, last_seen::DATE) AS days_on_market,
+       first_price, last_price, coalesce(n_drops, 0) AS n_drops, coalesce(n_rises, 0) AS n_rises,
+       coalesce(largest_drop, 0) AS largest_drop, last_change_at,
+       CASE WHEN first_price <> 0 THEN last_price / first_price - 1 END AS total_change
+FROM h LEFT JOIN m ON h.source = m.source AND h.id = m.id
+"""

@@ -81,7 +81,3 @@ def table_exists(spark: SparkSession, base: str, name: str) -> bool:
     from valora.session import path_exists
 
     return path_exists(spark, table_path(base, name))
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
