@@ -20,8 +20,8 @@ from __future__ import annotations
 
 import base64
 import codecs
-import os
-from collections.abc import Callable, Iterable, Iterator
+import gc
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ from valora.shipping import ship_by_value
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries kept by each memo of a worker; a full memo starts anew, so that memory stays bounded.
-MEMO_SIZE = 400_000
+MEMO_SIZE = 300_000
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -48,18 +48,26 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        #: Every beginning of a token, with its rank where it is a token itself, else -1.
-        self.prefixes = {token[:k]: -1 for token in ranks for k in range(1, len(token))} | ranks
+        #: The tokens' trie: child of a node by ``node << 8 | byte``, and each node's rank (-1: not a whole token).
+        self.children: dict[int, int] = {}
+        self.rank_at = [-1]
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                node = self.children.setdefault(node << 8 | byte, len(self.rank_at))
+                if node == len(self.rank_at):
+                    self.rank_at.append(-1)
+            self.rank_at[node] = rank
         self.spines: dict[tuple[bytes, bool], list[tuple[bytes, float]]] = {}
-        self.apart: dict[tuple[bytes, bytes], bool] = {}
+        self.apart: dict[int, bool] = {}
         self._restart()
 
     def _restart(self) -> None:
-        # A guess is (last whole token, bytes read after it, tokens not yet emitted).
-        self.start = (b"", b"", ())
-        self.states: dict[tuple, int] = {(self.start,): 0}
-        self.guesses: list[tuple] = [(self.start,)]
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        # A guess is (rank of the last whole token or -1, trie node of the bytes after it, ranks not yet emitted).
+        start = ((-1, 0, ()),)
+        self.states: dict[tuple, int] = {start: 0}
+        self.guesses: list[tuple] = [start]
+        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
 
     def merge(self, piece: bytes) -> list[bytes]:
         """Plain BPE of a few bytes: join the pair of lowest rank, leftmost first, until none is left."""
@@ -91,57 +99,65 @@ class Transducer:
             self.spines[token, right] = found
         return found
 
-    def stay_apart(self, left: bytes, right: bytes) -> bool:
-        """Whether BPE of both tokens' bytes together gives these two tokens (or the right one, if left is empty)."""
-        found = self.apart.get((left, right))
-        if found is None:
-            a, b = self._spine(left, True) if left else [(b"", float("inf"))], self._spine(right, False)
-            i = j = 0
-            found = bool(a and b)
-            while found and (i < len(a) and j < len(b)):
-                (x, x_ends), (y, y_ends) = a[i], b[j]
-                across = self.ranks.get(x + y, float("inf")) if left else float("inf")
-                if across < x_ends and across <= y_ends and across != float("inf"):
-                    found = False
-                elif x_ends == y_ends == float("inf"):
-                    break
-                elif x_ends <= y_ends:
-                    i += 1
-                else:
-                    j += 1
-            if len(self.apart) >= 4 * MEMO_SIZE:
-                self.apart.clear()
-            self.apart[left, right] = found
-        return found
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether BPE of both tokens' bytes together gives these two tokens (or the right one, if left is -1)."""
+        b = self._spine(self.bytes_of[right], False)
+        if left < 0 or not b:
+            return bool(b)
+        a, i, j = self._spine(self.bytes_of[left], True), 0, 0
+        while True:
+            (x, x_ends), (y, y_ends) = a[i], b[j]
+            across = self.ranks.get(x + y)
+            if across is not None and across < x_ends and across <= y_ends:
+                return False
+            if x_ends == y_ends == float("inf"):
+                return True
+            if x_ends <= y_ends:
+                i += 1
+            else:
+                j += 1
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Next state and the tokens emitted on the way to it."""
-        after, byte_, tokens, apart = [], bytes((byte,)), self.prefixes, self.apart
-        for last, read, held in self.guesses[state]:
-            read += byte_
-            rank = tokens.get(read)
-            if rank is None:
-                continue
-            after.append((last, read, held))
-            if rank >= 0:
-                fits = apart.get((last, read))
-                if self.stay_apart(last, read) if fits is None else fits:
-                    after.append((read, b"", (*held, rank)))
-        agreed = 0
-        if after and after[0][2]:
-            first = after[0][2]
-            agreed = min(len(held) for _, _, held in after)
-            while any(held[:agreed] != first[:agreed] for _, _, held in after):
-                agreed -= 1
-        shared = after[0][2][:agreed] if agreed else ()
-        key = tuple((last, read, held[agreed:]) for last, read, held in after) if agreed else tuple(after)
+        after = self._follow(self.guesses[state], byte)
+        shared = after[0][2] if after else ()
+        for _, _, held in after:
+            while held[:len(shared)] != shared:
+                shared = shared[:-1]
+            if not shared:
+                break
+        agreed = len(shared)
+        key = tuple([(last, node, held[agreed:]) for last, node, held in after] if agreed else after)
         target = self.states.get(key)
         if target is None:
             target = self.states[key] = len(self.guesses)
             self.guesses.append(key)
-            self.steps.append({})
-        self.steps[state][byte] = target, shared
-        return target, shared
+        step = self.steps[state << 8 | byte] = target, shared
+        return step
+
+    def _follow(self, guesses: Iterable[tuple], byte: int) -> list[tuple]:
+        """The guesses that remain after one more byte.
+
+        The bytes so far have one encoding, so a token may end here in one guess only.
+        """
+        after, children, rank_at, apart, ended = [], self.children, self.rank_at, self.apart, False
+        for last, node, held in guesses:
+            node = children.get(node << 8 | byte)
+            if node is None:
+                continue
+            after.append((last, node, held))
+            rank = rank_at[node]
+            if rank >= 0 and not ended:
+                pair = last << 32 | rank
+                fits = apart.get(pair)
+                if fits is None:
+                    if len(apart) >= 4 * MEMO_SIZE:
+                        apart.clear()
+                    fits = apart[pair] = self.stay_apart(last, rank)
+                if fits:
+                    ended = True
+                    after.append((rank, 0, (*held, rank)))
+        return after
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one match of the split pattern."""
@@ -149,10 +165,14 @@ class Transducer:
             self._restart()
         state, out, steps = 0, [], self.steps
         for byte in piece:
-            state, emitted = steps[state].get(byte) or self._step(state, byte)
+            state, emitted = steps.get(state << 8 | byte) or self._step(state, byte)
             if emitted:
                 out += emitted
-        return [*out, *next((held for _, read, held in self.guesses[state] if not read), ())]
+        for _, node, held in self.guesses[state]:
+            if not node:
+                out += held
+                break
+        return out
 
 
 class Encoder:
@@ -176,15 +196,12 @@ class Encoder:
         return b"".join(ids)
 
 
-def decode_stream(ids: Iterable[int], bytes_of: dict[int, bytes], chunk: int = 4096) -> Iterator[str]:
+def decode_stream(ids: Sequence[int], bytes_of: dict[int, bytes], chunk: int = 4096) -> Iterator[str]:
     """Text of a stream of ids in parts; a character whose bytes are not all there yet waits for the next part."""
-    decoder, held = codecs.getincrementaldecoder("utf-8")("replace"), []
-    for token in ids:
-        held.append(bytes_of[token])
-        if len(held) == chunk:
-            yield decoder.decode(b"".join(held))
-            held.clear()
-    yield decoder.decode(b"".join(held), True)
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    for at in range(0, len(ids), chunk):
+        yield decoder.decode(b"".join(map(bytes_of.__getitem__, ids[at:at + chunk])))
+    yield decoder.decode(b"", True)
 
 
 def encoder(ranks_file: str, pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
@@ -198,9 +215,14 @@ def encoder(ranks_file: str, pattern: str = SPLIT_PATTERN) -> Callable[[Column],
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         texts_to_ids = Encoder(parse_ranks(lines), pattern)
-        for texts in batches:
-            yield pa.array((texts_to_ids.encode((text.as_py() or b"").decode("utf-8", "replace"))
-                            for text in texts), pa.binary())
+        # The memos hold many small objects and no cycles: the collector would only walk them over and over.
+        gc.disable()
+        try:
+            for texts in batches:
+                yield pa.array((texts_to_ids.encode((text.as_py() or b"").decode("utf-8", "replace"))
+                                for text in texts), pa.binary())
+        finally:
+            gc.enable()
 
     return lambda text: encode(text.cast("binary"))
 
