@@ -21,7 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS, SHARE, MOST = (5, 2, 1), 1.5, 2
 
 #: Rows whose places in a stream one task works out.
-STREAM_PART = 50_000
+STREAM_PART = 5_000
 #: Slots made from one row.
 SLOT_RUN = 4096
 #: A prime above any number of blocks: multiplying by it modulo that number permutes the block numbers.
