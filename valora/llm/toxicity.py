@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
+from valora.session import shared_dir
 from valora.shipping import ship_by_value
 
 DIMENSIONS = 1 << 22
@@ -135,19 +136,22 @@ def severity_grades(labels: DataFrame) -> DataFrame:
 def train(docs: DataFrame, grades: DataFrame, sample_size: int = SAMPLE_SIZE) -> SeverityModel:
     """Fit on at most ``sample_size`` graded documents, those with the lowest hash of their id.
 
-    Of a doc_id with several grades the highest counts.  Without any graded
-    document the model gives every text severity near zero.
+    Of a doc_id with several grades the highest counts, of one with several
+    texts the lowest.  Without any graded document the model gives every text
+    severity near zero.
     """
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([word_ids(_as_text(text)) for text in texts], pa.list_(pa.int64()))
+            yield pa.array([word_ids(_as_text(text)) for text in texts], pa.list_(pa.int32()))
 
+    shared_dir(docs.sparkSession)
     chosen = (grades.groupBy("doc_id").agg(F.max("grade").alias("grade"))
-              .join(docs.select("doc_id", "text"), "doc_id")
-              .select("doc_id", "grade", "text").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_size))
-    sample = chosen.select(ids_of(F.col("text").cast("binary")).alias("ids"), "grade").toArrow()
-    return fit([np.asarray(ids.values) for ids in sample["ids"]], np.array(sample["grade"].to_pylist(), np.int64))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size))
+    texts = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+             .groupBy("doc_id", "grade").agg(F.min("text").alias("text")).checkpoint())
+    sample = texts.orderBy("doc_id").select(ids_of(F.col("text").cast("binary")).alias("ids"), "grade").toArrow()
+    return fit([np.asarray(ids.values, np.int64) for ids in sample["ids"]], np.array(sample["grade"].to_pylist(), np.int64))
 
 
 def _as_text(value: pa.Scalar) -> str:
