@@ -29,7 +29,9 @@ def test_bpe_ids_equal_the_reference_tokenizer_and_decode(spark, odd):
     texts = [*documents(spark, odd), *ODD, None]
     encode, decode = byte_bpe.encoder(RANKS), byte_bpe.decoder(RANKS)
     ids = spark.createDataFrame([*enumerate(texts)], "at int, text string").withColumn("ids", encode(F.col("text")))
-    for row in ids.withColumn("back", decode("ids")).collect():
+    both = ids.withColumn("back", decode("ids")).withColumn("both", byte_bpe.round_trip(RANKS)(F.col("text")))
+    for row in both.collect():
+        assert (row.both.ids, row.both.decoded) == (row.ids, row.back)
         assert np.frombuffer(row.ids, "<u4").tolist() == reference.encode_ordinary(texts[row.at] or "")
         assert row.back == (texts[row.at] or "")
 

@@ -22,6 +22,7 @@ import base64
 import codecs
 import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,10 @@ from valora.shipping import ship_by_value
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries kept by each memo of a worker; a full memo starts anew, so that memory stays bounded.
-MEMO_SIZE = 300_000
+#: Pieces and states that a worker remembers; a full memo starts anew, so that memory stays bounded.
+MAX_PIECES, MAX_STATES = 600_000, 300_000
+#: Rows whose results leave a worker together.
+ROWS_OUT = 256
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -58,6 +61,8 @@ class Transducer:
                 if node == len(self.rank_at):
                     self.rank_at.append(-1)
             self.rank_at[node] = rank
+        #: Nodes with longer tokens below them; a guess that ends at another node can't go on.
+        self.inner = {key >> 8 for key in self.children}
         self.spines: dict[tuple[bytes, bool], list[tuple[bytes, float]]] = {}
         self.apart: dict[int, bool] = {}
         self._restart()
@@ -122,10 +127,10 @@ class Transducer:
         after = self._follow(self.guesses[state], byte)
         shared = after[0][2] if after else ()
         for _, _, held in after:
-            while held[:len(shared)] != shared:
-                shared = shared[:-1]
             if not shared:
                 break
+            while held[:len(shared)] != shared:
+                shared = shared[:-1]
         agreed = len(shared)
         key = tuple([(last, node, held[agreed:]) for last, node, held in after] if agreed else after)
         target = self.states.get(key)
@@ -140,18 +145,20 @@ class Transducer:
 
         The bytes so far have one encoding, so a token may end here in one guess only.
         """
-        after, children, rank_at, apart, ended = [], self.children, self.rank_at, self.apart, False
+        after, ended = [], False
+        children, inner, rank_at, apart = self.children, self.inner, self.rank_at, self.apart
         for last, node, held in guesses:
             node = children.get(node << 8 | byte)
             if node is None:
                 continue
-            after.append((last, node, held))
+            if node in inner:
+                after.append((last, node, held))
             rank = rank_at[node]
             if rank >= 0 and not ended:
                 pair = last << 32 | rank
                 fits = apart.get(pair)
                 if fits is None:
-                    if len(apart) >= 4 * MEMO_SIZE:
+                    if len(apart) >= 2 * MAX_STATES:
                         apart.clear()
                     fits = apart[pair] = self.stay_apart(last, rank)
                 if fits:
@@ -161,7 +168,7 @@ class Transducer:
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one match of the split pattern."""
-        if len(self.guesses) > MEMO_SIZE:
+        if len(self.guesses) > MAX_STATES:
             self._restart()
         state, out, steps = 0, [], self.steps
         for byte in piece:
@@ -183,18 +190,24 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        ids, memo = [], self.memo
-        for piece in self.split.findall(text):
-            known = memo.get(piece)
+        pieces = self.split.findall(text)
+        ids = [*map(self.memo.get, pieces)]
+        for i, known in enumerate(ids):
             if known is None:
-                known = np.array(self.transducer.encode(piece.encode("utf-8")), "<u4").tobytes()
-                if len(memo) >= MEMO_SIZE:
-                    memo.clear()
-                if len(piece) <= 64:
-                    memo[piece] = known
-            ids.append(known)
+                ids[i] = self._encode_new(pieces[i])
         return b"".join(ids)
 
+    def _encode_new(self, piece: str) -> bytes:
+        known = self.memo.get(piece)
+        if known is None:
+            ids = self.transducer.encode(piece.encode("utf-8"))
+            known = pack(f"<{len(ids)}I", *ids)
+            if len(self.memo) >= MAX_PIECES:
+                self.memo.clear()
+            if len(piece) <= 64:
+                self.memo[piece] = known
+        return known
+
 
 def decode_stream(ids: Sequence[int], bytes_of: dict[int, bytes], chunk: int = 4096) -> Iterator[str]:
     """Text of a stream of ids in parts; a character whose bytes are not all there yet waits for the next part."""
@@ -204,42 +217,75 @@ def decode_stream(ids: Sequence[int], bytes_of: dict[int, bytes], chunk: int = 4
     yield decoder.decode(b"", True)
 
 
+def _few_at_a_time(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (batch.slice(at, ROWS_OUT) for batch in batches for at in range(0, len(batch), ROWS_OUT))
+
+
+def _decode(ids: bytes, bytes_of: dict[int, bytes]) -> str:
+    return "".join(decode_stream(np.frombuffer(ids, "<u4").tolist(), bytes_of))
+
+
+def _encoded(batches: Iterator[pa.Array], coder: Encoder) -> Iterator[list[bytes]]:
+    """Ids of the texts, a few texts at a time."""
+    # The memos hold many small objects and no cycles: the collector would only walk them over and over.
+    gc.disable()
+    try:
+        for texts in _few_at_a_time(batches):
+            yield [coder.encode((text.as_py() or b"").decode("utf-8", "replace")) for text in texts]
+    finally:
+        gc.enable()
+
+
+def _read(ranks_file: str) -> bytes:
+    with open(ranks_file, "rb") as file:
+        return file.read()
+
+
 def encoder(ranks_file: str, pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
     """Column function: a text's ids as little-endian unsigned 32-bit integers, one after another.
 
     ``ranks_file`` is read here, once; its bytes travel with the tasks.
     """
-    with open(ranks_file, "rb") as file:
-        lines = file.read()
+    lines = _read(ranks_file)
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        texts_to_ids = Encoder(parse_ranks(lines), pattern)
-        # The memos hold many small objects and no cycles: the collector would only walk them over and over.
-        gc.disable()
-        try:
-            for texts in batches:
-                yield pa.array((texts_to_ids.encode((text.as_py() or b"").decode("utf-8", "replace"))
-                                for text in texts), pa.binary())
-        finally:
-            gc.enable()
+        for ids in _encoded(batches, Encoder(parse_ranks(lines), pattern)):
+            yield pa.array(ids, pa.binary())
 
     return lambda text: encode(text.cast("binary"))
 
 
 def decoder(ranks_file: str) -> Callable[[Column], Column]:
     """Column function: the text of ids as ``encoder`` writes them (null: empty)."""
-    with open(ranks_file, "rb") as file:
-        lines = file.read()
+    lines = _read(ranks_file)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bytes_of = {rank: token for token, rank in parse_ranks(lines).items()}
-        for batch in batches:
-            yield pa.array(("".join(decode_stream(np.frombuffer(ids.as_py() or b"", "<u4").tolist(), bytes_of))
-                            for ids in batch), pa.string())
+        for batch in _few_at_a_time(batches):
+            yield pa.array((_decode(ids.as_py() or b"", bytes_of) for ids in batch), pa.string())
 
     return decode
 
 
+def round_trip(ranks_file: str, pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
+    """Column function: struct of a text's ``ids``, as ``encoder`` gives them, and ``decoded``, the text they decode to.
+
+    Both come from one Python worker, which takes half the memory of an
+    encoder and a decoder one after the other.
+    """
+    lines = _read(ranks_file)
+
+    @F.arrow_udf("ids binary, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = Encoder(parse_ranks(lines), pattern)
+        for ids in _encoded(batches, coder):
+            decoded = [_decode(one, coder.transducer.bytes_of) for one in ids]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
+                                             ["ids", "decoded"])
+
+    return lambda text: there_and_back(text.cast("binary"))
+
+
 ship_by_value(__name__)

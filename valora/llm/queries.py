@@ -60,10 +60,9 @@ def _sha256(value: Column) -> Column:
 def encoded_documents(spark: SparkSession, base: str, ranks_file: str | None = None) -> DataFrame:
     """Token count of every document with digests of its ids and of the bytes they decode to."""
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encode, decode = byte_bpe.encoder(ranks_file), byte_bpe.decoder(ranks_file)
-    ids = _table(spark, base, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
-    return ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), _sha256(F.col("ids")).alias("ids_sha256"),
-                      _sha256(decode(F.col("ids"))).alias("decoded_sha256"))
+    coded = _table(spark, base, "documents").select("doc_id", byte_bpe.round_trip(ranks_file)(F.col("text")).alias("coded"))
+    return coded.select("doc_id", (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                        _sha256(F.col("coded.ids")).alias("ids_sha256"), _sha256(F.col("coded.decoded")).alias("decoded_sha256"))
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
