@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -164,3 +165,10 @@ def test_digest_of_ids_is_little_endian():
     ids = np.frombuffer(coder.encode("ab cd"), "<u4").tolist()
     assert hashlib.sha256(coder.encode("ab cd")).digest() == hashlib.sha256(
         b"".join(i.to_bytes(4, "little") for i in ids)).digest()
+
+
+def test_both_ways_to_split_texts_agree():
+    """Every character of the basic plane between a letter, a digit and blanks, split by ranges and by properties."""
+    around = "".join(f"a{chr(c)}1{chr(c)}  {chr(c)}'ll" for c in range(0x10000) if not 0xD800 <= c < 0xE000)
+    assert (byte_bpe.basic_pattern(byte_bpe.SPLIT_PATTERN).findall(around)
+            == regex.findall(byte_bpe.SPLIT_PATTERN, around))

@@ -21,6 +21,7 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from struct import pack
 
@@ -33,7 +34,9 @@ from valora.shipping import ship_by_value
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces and states that a worker remembers; a full memo starts anew, so that memory stays bounded.
+BEYOND_BASIC = re.compile("[\U00010000-\U0010ffff]")
+
+#: Pieces and states that a worker remembers, about, so that memory stays bounded.
 MAX_PIECES, MAX_STATES = 600_000, 300_000
 #: Rows whose results leave a worker together.
 ROWS_OUT = 256
@@ -45,6 +48,16 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+class State(dict):
+    """A deterministic state: for each byte met in it, the next state and the tokens emitted on the way there."""
+
+    __slots__ = ("guesses",)
+
+    def __init__(self, guesses: tuple):
+        super().__init__()
+        self.guesses = guesses
+
+
 class Transducer:
     """Encodes pieces of bytes; states and transitions are made when first needed."""
 
@@ -69,10 +82,8 @@ class Transducer:
 
     def _restart(self) -> None:
         # A guess is (rank of the last whole token or -1, trie node of the bytes after it, ranks not yet emitted).
-        start = ((-1, 0, ()),)
-        self.states: dict[tuple, int] = {start: 0}
-        self.guesses: list[tuple] = [start]
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.start = State(((-1, 0, ()),))
+        self.states: dict[tuple, State] = {self.start.guesses: self.start}
 
     def merge(self, piece: bytes) -> list[bytes]:
         """Plain BPE of a few bytes: join the pair of lowest rank, leftmost first, until none is left."""
@@ -122,9 +133,9 @@ class Transducer:
             else:
                 j += 1
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         """Next state and the tokens emitted on the way to it."""
-        after = self._follow(self.guesses[state], byte)
+        after = self._follow(state.guesses, byte)
         shared = after[0][2] if after else ()
         for _, _, held in after:
             if not shared:
@@ -135,9 +146,8 @@ class Transducer:
         key = tuple([(last, node, held[agreed:]) for last, node, held in after] if agreed else after)
         target = self.states.get(key)
         if target is None:
-            target = self.states[key] = len(self.guesses)
-            self.guesses.append(key)
-        step = self.steps[state << 8 | byte] = target, shared
+            target = self.states[key] = State(key)
+        step = state[byte] = target, shared
         return step
 
     def _follow(self, guesses: Iterable[tuple], byte: int) -> list[tuple]:
@@ -168,29 +178,56 @@ class Transducer:
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one match of the split pattern."""
-        if len(self.guesses) > MAX_STATES:
+        if len(self.states) > MAX_STATES:
             self._restart()
-        state, out, steps = 0, [], self.steps
+        state, out = self.start, []
         for byte in piece:
-            state, emitted = steps.get(state << 8 | byte) or self._step(state, byte)
+            state, emitted = state.get(byte) or self._step(state, byte)
             if emitted:
                 out += emitted
-        for _, node, held in self.guesses[state]:
+        for _, node, held in state.guesses:
             if not node:
                 out += held
                 break
         return out
 
 
+def basic_pattern(pattern: str) -> re.Pattern:
+    """A split pattern for texts within the basic multilingual plane, with its character classes written as ranges.
+
+    Python's own ``re`` knows no Unicode properties but splits about four
+    times as fast as ``regex``, whose reading of each class is taken over.
+    """
+    plane = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x10000))))
+    inside = False
+
+    def ranges(name: str) -> str:
+        runs = (run[0] for half in (plane[:0xD800], plane[0xD800:]) for run in regex.finditer(f"{name}+", half))
+        return "".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in runs)
+
+    def written_out(part: re.Match) -> str:
+        nonlocal inside
+        if part[0][0] in "[]":
+            inside = part[0][0] == "["
+            return part[0]
+        return ranges(part[0]) if inside else f"[{ranges(part[0])}]"
+
+    return re.compile(re.sub(r"\[|\]|\\p\{\w+\}|\\[sS]", written_out, pattern))
+
+
 class Encoder:
-    """Whole texts to ids, with a memo of pieces that were seen before."""
+    """Whole texts to ids, with a memo of pieces that were seen before.
+
+    A full memo becomes the older one, from which pieces still in use return.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.transducer, self.split, self.memo = Transducer(ranks), regex.compile(pattern), {}
+        self.transducer, self.memo, self.older = Transducer(ranks), {}, {}
+        self.split, self.split_basic = regex.compile(pattern), basic_pattern(pattern)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        pieces = self.split.findall(text)
+        pieces = (self.split if BEYOND_BASIC.search(text) else self.split_basic).findall(text)
         ids = [*map(self.memo.get, pieces)]
         for i, known in enumerate(ids):
             if known is None:
@@ -200,10 +237,12 @@ class Encoder:
     def _encode_new(self, piece: str) -> bytes:
         known = self.memo.get(piece)
         if known is None:
-            ids = self.transducer.encode(piece.encode("utf-8"))
-            known = pack(f"<{len(ids)}I", *ids)
-            if len(self.memo) >= MAX_PIECES:
-                self.memo.clear()
+            known = self.older.get(piece)
+            if known is None:
+                ids = self.transducer.encode(piece.encode("utf-8"))
+                known = pack(f"<{len(ids)}I", *ids)
+            if len(self.memo) >= MAX_PIECES // 2:
+                self.memo, self.older = {}, self.memo
             if len(piece) <= 64:
                 self.memo[piece] = known
         return known
