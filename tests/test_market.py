@@ -1,12 +1,17 @@
+import random
+import statistics
+
 import pytest
 
 from tests.oracle import assert_same
+from valora.operators.market import grouped_median
 from valora.plans import market
 
 
 @pytest.mark.parametrize("name", [
     "knowledge_base_union", "kb_clean", "kb_clean_training", "open_auctions", "closed_auctions",
     "auction_clean", "neighborhood_price_stats", "normalize_neighborhood_names", "price_index_unpivot",
+    "market_price_index",
 ])
 def test_market_queries_match_sql(spark, sf001, name):
     df = getattr(market, name)(spark, sf001)
@@ -18,7 +23,16 @@ def test_listing_counts_ordered(spark, sf001):
     assert_same(df, market.NEIGHBORHOOD_LISTING_COUNTS_SQL, sf001, ordered=True)
 
 
-@pytest.mark.parametrize("name", ["kb_clean", "auction_clean", "neighborhood_price_stats"])
+@pytest.mark.parametrize("name", ["kb_clean", "auction_clean", "neighborhood_price_stats", "market_price_index"])
 def test_market_queries_on_odd_rows(spark, odd, name):
     df = getattr(market, name)(spark, odd)
     assert_same(df, getattr(market, name.upper() + "_SQL"), odd)
+
+
+def test_grouped_median_of_ties_gaps_and_even_counts(spark):
+    rng = random.Random(4)
+    groups = {"one": [7.5], "two": [1.0, 900.0], "ties": [3.0] * 50 + [9.25] * 50, "near": [5.1, 5.2, 5.3, 5.4],
+              "many": [round(rng.lognormvariate(5, 1), 1) for _ in range(6001)]}
+    rows = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    found = {r.g: (r.n, r["median"]) for r in grouped_median(rows, ["g"], "v").collect()}
+    assert found == {g: (len(values), statistics.median(values)) for g, values in groups.items()}

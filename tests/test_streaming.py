@@ -36,6 +36,16 @@ def test_register_stream_survives_restart(spark, sf001, tmp_path):
     assert _same(register_stream.read_register(spark, state), registry.upsert_listing_register(spark, sf001))
 
 
+def test_register_stream_stopped_in_the_middle_of_a_write(spark, odd, tmp_path):
+    """Half of a micro-batch is stored when the stream stops; the whole of it then comes again."""
+    updates, state = read_table(spark, odd, "listing_updates"), str(tmp_path / "state")
+    register_stream.init_state(read_table(spark, odd, "listing_register"), state)
+    register_stream.upsert_micro_batch(updates.where("pmod(hash(id), 2) = 0"), 0, state, str(tmp_path / "q"))
+    register_stream.compact(spark, state, state + "-2")
+    register_stream.upsert_micro_batch(updates, 0, state + "-2", str(tmp_path / "q"))
+    assert _same(register_stream.read_register(spark, state + "-2"), registry.upsert_listing_register(spark, odd))
+
+
 def test_history_stream_dedupes_and_keeps_late_rows(spark, sf001, tmp_path):
     hist = read_table(spark, sf001, "listing_history")
     out = history_stream.stream_listing_history_append(spark, sf001)

@@ -69,6 +69,12 @@ def price_index_unpivot(spark: SparkSession, base: str) -> DataFrame:
     return long.where(F.col("price_m2").isNotNull())
 
 
+def market_price_index(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly median asking price per m² by bedroom class, against the published index."""
+    return market.monthly_price_index(inputs.kb_clean(spark, base), read_table(spark, base, "listing_history"),
+                                      price_index_unpivot(spark, base))
+
+
 KNOWLEDGE_BASE_UNION_SQL = """
 SELECT id, source, preco, tamanho, n_quartos, n_banheiros, n_garagem, bairro, latitude, longitude
 FROM listing_register WHERE source IN ('portal_a','portal_b','portal_c')"""
@@ -108,3 +114,26 @@ SELECT ref_month, bedrooms, price_m2 FROM (
   UNION ALL SELECT ref_month, '3', three_bedrooms FROM price_index_wide
   UNION ALL SELECT ref_month, '4', four_bedrooms FROM price_index_wide
 ) WHERE price_m2 IS NOT NULL"""
+
+MARKET_PRICE_INDEX_SQL = with_ctes(KB_FIRST, KB_CLEAN) + f""", seen AS (
+  SELECT source, id, strftime(datahora, '%Y-%m') AS ref_month, preco FROM listing_history
+  WHERE preco > 10000 AND preco < 10000000 AND datahora IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source, id, strftime(datahora, '%Y-%m')
+                             ORDER BY datahora DESC, preco DESC) = 1
+), priced AS (
+  SELECT ref_month, n_quartos, seen.preco / tamanho AS m2 FROM seen JOIN kb_clean USING (source, id)
+  WHERE seen.preco / tamanho < 30000
+), classed AS (
+  SELECT ref_month, 'total' AS bedrooms, m2 FROM priced
+  UNION ALL SELECT ref_month, CAST(least(CAST(n_quartos AS INT), 4) AS VARCHAR), m2 FROM priced
+), idx AS (
+  SELECT ref_month, bedrooms, count(*) AS n_listings, median(m2) AS median_m2 FROM classed GROUP BY ALL
+), published AS (
+  SELECT ref_month, bedrooms, max(price_m2) AS published_m2 FROM ({PRICE_INDEX_UNPIVOT_SQL}) GROUP BY ALL
+)
+SELECT i.ref_month, i.bedrooms, i.n_listings, i.median_m2, i.median_m2 / b.median_m2 - 1 AS monthly_change,
+       published_m2, i.median_m2 / nullif(published_m2, 0) - 1 AS gap
+FROM idx i
+LEFT JOIN idx b ON b.bedrooms = i.bedrooms
+  AND b.ref_month = strftime(strptime(i.ref_month || '-01', '%Y-%m-%d') - INTERVAL 1 MONTH, '%Y-%m')
+LEFT JOIN published p ON p.ref_month = i.ref_month AND p.bedrooms = i.bedrooms"""

@@ -1,17 +1,15 @@
 """Keep the listing register current from staged rows arriving as a stream.
 
-State layout: the register is stored as Parquet partitioned by ``bucket``
-(a hash of source and id).  Each micro-batch (``foreachBatch``) validates its
-rows, writes rejects to a quarantine folder keyed by epoch, reads only the
-buckets its valid rows touch, merges them, and rewrites just those buckets
-with dynamic partition overwrite.
-
-Every stored row keeps the ``applied_batch`` it came from, and the merge
-keeps, per (source, id), the row with the greatest (batch, datahora, values).
-That merge is associative, commutative and idempotent, so micro-batches may
-arrive in any order or be replayed after a restart (Structured Streaming
-re-runs an unfinished epoch from its checkpoint) without changing the final
-register.
+The stored register is a Parquet folder that is only ever added to.  Each
+micro-batch (``foreachBatch``) validates its rows, writes rejects to a
+quarantine folder keyed by epoch, and appends the valid ones with the
+``applied_batch`` they came from.  Readers take, per (source, id), the row with
+the greatest (batch, datahora, values).
+
+That choice doesn't depend on the order or the number of times in which rows
+arrive.  A stream may therefore stop anywhere, in the middle of a write too,
+and do the unfinished micro-batch again: no stored row is ever replaced.
+``compact`` writes the current rows alone to a new folder once reading slows.
 """
 
 from __future__ import annotations
@@ -24,13 +22,6 @@ from valora.operators.keep import keep_last
 from valora.session import fresh_path
 from valora.sources.tables import REGISTER_COLUMNS, SCHEMAS
 
-BUCKETS = 64
-STATE_COLUMNS = REGISTER_COLUMNS + ["applied_batch"]
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("source", "id"), F.lit(BUCKETS)).cast("int")
-
 
 def _merge(rows: DataFrame) -> DataFrame:
     rest = [c for c in REGISTER_COLUMNS if c not in ("source", "id", "datahora")]
@@ -38,38 +29,26 @@ def _merge(rows: DataFrame) -> DataFrame:
     return keep_last(rows, ["source", "id"], order)
 
 
-def _write_buckets(df: DataFrame, state: str) -> None:
-    spark = df.sparkSession
-    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(state)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
-
-
 def init_state(register: DataFrame, state: str) -> None:
-    """Seed the state with the stored register (rows without a batch)."""
-    _write_buckets(register.select(*REGISTER_COLUMNS, F.lit(None).cast("long").alias("applied_batch")), state)
+    """Start a new state folder with the stored register (rows without a batch)."""
+    register.select(*REGISTER_COLUMNS, F.lit(None).cast("long").alias("applied_batch")).write.parquet(state)
 
 
 def upsert_micro_batch(batch: DataFrame, epoch_id: int, state: str, quarantine: str) -> None:
-    spark = batch.sparkSession
-    checked = registry.validate_rows(batch.drop("bucket") if "bucket" in batch.columns else batch).persist()
+    checked = registry.validate_rows(batch).persist()
     try:
         checked.where(~F.col("is_valid")).write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch_id}")
-        valid = checked.where(F.col("is_valid")).select(
-            *REGISTER_COLUMNS, F.col("batch_id").cast("long").alias("applied_batch"))
-        touched = [r[0] for r in valid.select(_bucket().alias("b")).distinct().collect()]
-        if not touched:
-            return
-        stored = spark.read.parquet(state).where(F.col("bucket").isin(touched)).select(*STATE_COLUMNS)
-        merged = _merge(stored.unionByName(valid)).checkpoint()
-        _write_buckets(merged, state)
+        checked.where(F.col("is_valid")).select(
+            *REGISTER_COLUMNS, F.col("batch_id").cast("long").alias("applied_batch")).write.mode("append").parquet(state)
     finally:
         checked.unpersist()
 
 
+def compact(spark: SparkSession, state: str, new_state: str) -> None:
+    """Write the current rows to a new folder, with which a stopped stream can go on."""
+    _merge(spark.read.parquet(state)).write.parquet(new_state)
+
+
 def run_stream(spark: SparkSession, source_dir: str, state: str, checkpoint: str, quarantine: str,
                glob: str | None = None, files_per_trigger: int | None = None) -> None:
     """Consume every staged file available now (``availableNow`` trigger)."""
@@ -88,7 +67,7 @@ def run_stream(spark: SparkSession, source_dir: str, state: str, checkpoint: str
 
 
 def read_register(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.parquet(state).select(*REGISTER_COLUMNS)
+    return _merge(spark.read.parquet(state)).select(*REGISTER_COLUMNS)
 
 
 def stream_listing_register_upsert(spark: SparkSession, base: str) -> DataFrame:
