@@ -1,6 +1,7 @@
 """Invariants of the learned steps: geo clusters, split, clusters, price model."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from valora.operators import clusters, model
 from valora.plans import clustering, imputation, pricing, ranking
@@ -90,7 +91,7 @@ def test_general_clusters_laws(spark, sf0001):
     assert abs(np.mean(s) - pdf["silhouette"].iloc[0]) < 1e-9
     cents = np.array([x[lab == c].mean(axis=0) for c in range(k)])
     dist = ((x[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
-    assert np.mean(dist[np.arange(len(x)), lab] <= dist.min(axis=1) + 1e-9) > 0.99
+    assert np.all(dist[np.arange(len(x)), lab] <= dist.min(axis=1) + 1e-9)
 
 
 def test_neighborhood_clusters_and_report(spark, sf0001):
@@ -128,3 +129,21 @@ def test_cluster_statistics_cover_all_rows(spark, sf0001):
         assert own.n_values.sum() == len(values)
         if len(values):
             assert own["min"].min() == values.min() and own["max"].max() == values.max()
+
+
+def test_silhouette_of_repeated_rows_equals_a_direct_calculation(spark):
+    rng = np.random.default_rng(3)
+    rows = [(float(a), float(b)) for a, b in rng.integers(0, 6, (300, 2))] + [(40.0, 40.0)]
+    labels = [2 if a == 40 else int(a > 2) for a, _ in rows]
+    x, y = np.array(rows), np.array(labels)
+    apart = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    direct = []
+    for i, own in enumerate(y):
+        a = apart[i, y == own].sum() / max(1, (y == own).sum() - 1)
+        b = min(apart[i, y == c].mean() for c in set(labels) - {own})
+        direct.append((b - a) / max(a, b) if (y == own).sum() > 1 else 0.0)
+    points = clusters.distinct_points(spark.createDataFrame(rows, "a double, b double"), ["a", "b"]).withColumn(
+        "_labels", F.array(F.when(F.col("a") == 40, 2).otherwise((F.col("a") > 2).cast("int")), F.lit(0)))
+    for block_points in (10, 4096):
+        found = clusters.mean_silhouettes(points, ["a", "b"], [3, 1], block_points)
+        assert np.allclose(found, [np.mean(direct), 0], atol=1e-9)

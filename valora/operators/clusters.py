@@ -30,10 +30,9 @@ GENERAL_K = range(2, 30)
 NEIGHBORHOOD_K = range(2, 15)
 SEED = 32
 UNLABELLED_BAIRRO = "não encontrado"
-# Exact silhouettes are quadratic in the rows; above this many rows the
-# broadcast point table is refused.
-MAX_SILHOUETTE_ROWS = 2_000_000
 _BLOCK = 1024
+# Distinct points of a block, about; a task compares two blocks.
+BLOCK_POINTS = 4096
 
 
 def minmax_scaled(rows: DataFrame, cols: list[str] = CLUSTER_FEATURES, prefix: str = "s_") -> DataFrame:
@@ -72,26 +71,61 @@ def _silhouette_values(x: np.ndarray, labels: np.ndarray, rows: np.ndarray, k: i
     return out
 
 
-def _silhouette_batches(batches, bx, k: int):
-    x, labels = bx.value
-    for pdf in batches:
-        rows = pdf["_row"].to_numpy(dtype=np.int64)
-        yield pd.DataFrame({"_row": rows, "s": _silhouette_values(x, labels, rows, k)})
+def _distance_sums(features: list[str], ks: list[int]):
+    """For two blocks and every labelling: each left point's summed distance to the right points of every cluster."""
+    starts = np.cumsum([0, *ks])
+    names = pd.DataFrame({"_try": np.repeat(np.arange(len(ks)), ks), "_to": np.concatenate([np.arange(k) for k in ks])})
 
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        x, y = (side[features].to_numpy(dtype=float) for side in (left, right))
+        labels = np.array(right["_labels"].tolist(), dtype=int).reshape(len(right), len(ks))
+        weights = np.zeros((len(right), starts[-1]))
+        for i, start in enumerate(starts[:-1]):
+            weights[np.arange(len(right)), start + labels[:, i]] = right["_n"]
+        sums = np.zeros((len(left), starts[-1]))
+        for s in range(0, len(left), _BLOCK):
+            squares = sum((x[s:s + _BLOCK, None, f] - y[None, :, f]) ** 2 for f in range(len(features)))
+            sums[s:s + _BLOCK] = np.sqrt(squares) @ weights
+        return pd.DataFrame({"_point": np.repeat(left["_point"].to_numpy(), starts[-1]),
+                             "_try": np.tile(names["_try"], len(left)), "_to": np.tile(names["_to"], len(left)),
+                             "_sum": sums.ravel()})
 
-def mean_silhouette(points: DataFrame, features: list[str], label: str, k: int) -> float:
-    """Exact mean silhouette (Euclidean) of the labelled points."""
-    spark = points.sparkSession
-    pdf = points.select(*features, label).limit(MAX_SILHOUETTE_ROWS + 1).toPandas()
-    if len(pdf) > MAX_SILHOUETTE_ROWS:
-        raise ValueError(f"exact silhouette limited to {MAX_SILHOUETTE_ROWS} rows")
-    x = pdf[features].to_numpy(dtype=float)
-    labels = pdf[label].to_numpy(dtype=np.int64)
-    bx = spark.sparkContext.broadcast((x, labels))
-    ids = spark.range(len(pdf)).withColumnRenamed("id", "_row").repartition(
-        int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    vals = ids.mapInPandas(lambda it: _silhouette_batches(it, bx, k), "_row long, s double")
-    return float(vals.agg(F.avg("s")).first()[0])
+    return compare
+
+
+def distinct_points(rows: DataFrame, features: list[str]) -> DataFrame:
+    """Each combination of feature values once, with its number of rows ``_n`` and an id ``_point``."""
+    return (rows.groupBy(*features).agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_point", F.monotonically_increasing_id()).checkpoint())
+
+
+def mean_silhouettes(points: DataFrame, features: list[str], ks: list[int],
+                     block_points: int = BLOCK_POINTS) -> list[float]:
+    """Exact mean silhouette (Euclidean) of a table's ``distinct_points`` under each of several labellings.
+
+    ``_labels`` holds a point's label in each, from 0 to k - 1.  Equal rows have
+    equal silhouettes, so each combination is measured once and counts as often
+    as it occurs.  Every block of points meets every other in a task of its
+    own; neither the driver nor a task holds all of them.
+    """
+    blocks = max(1, -(-points.count() // block_points))
+    sided = points.select("_point", "_labels", "_n", *features,
+                          F.pmod(F.xxhash64("_point"), F.lit(blocks)).alias("_block"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("_other"))
+    sums = (sided.groupBy("_block", "_other").cogroup(sided.groupBy("_other", "_block"))
+            .applyInPandas(_distance_sums(features, ks), "_point long, _try int, _to int, _sum double")
+            .groupBy("_point", "_try", "_to").agg(F.sum("_sum").alias("_sum")))
+    labelled = points.select("_point", "_n", F.posexplode("_labels").alias("_try", "_label"))
+    sizes = labelled.groupBy("_try", F.col("_label").alias("_to")).agg(F.sum("_n").alias("_size"))  # one row a cluster
+    own = F.col("_to") == F.col("_label")
+    each = (sums.join(F.broadcast(sizes), ["_try", "_to"]).join(labelled, ["_point", "_try"])
+            .groupBy("_point", "_try", "_n").agg(
+                F.max(F.when(own & (F.col("_size") > 1), F.col("_sum") / (F.col("_size") - 1))).alias("a"),
+                F.min(F.when(~own, F.col("_sum") / F.col("_size"))).alias("b")))
+    value = F.when(F.col("a").isNull() | F.col("b").isNull(), 0.0).otherwise(
+        F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0)))
+    means = each.groupBy("_try").agg((F.sum(value * F.col("_n")) / F.sum("_n")).alias("mean")).collect()
+    return [row["mean"] for row in sorted(means, key=lambda row: row["_try"])]
 
 
 def general_clusters(rows: DataFrame, ks=GENERAL_K, seed: int = SEED) -> tuple[DataFrame, list[dict]]:
@@ -102,26 +136,29 @@ def general_clusters(rows: DataFrame, ks=GENERAL_K, seed: int = SEED) -> tuple[D
     """
     scaled = minmax_scaled(rows).checkpoint()
     feats = [f"s_{c}" for c in CLUSTER_FEATURES]
-    vec = VectorAssembler(inputCols=feats, outputCol="features").transform(scaled).checkpoint()
-    n = vec.count()
-    history, best = [], None
-    for k in ks:
-        if k >= n:
-            break
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_label").fit(vec)
-        labelled = model.transform(vec)
-        sil = mean_silhouette(labelled, feats, "_label", k)
-        history.append({"k": k, "silhouette": sil})
-        if best is None or sil > best[1]:
-            best = (k, sil, model)
+    assembler = VectorAssembler(inputCols=feats, outputCol="features")
+    points = assembler.transform(distinct_points(scaled, feats)).checkpoint()
+    n = scaled.count()
+    ks = [k for k in ks if k < n]
+    # A tolerance this small stops only when no point changes its cluster any more.
+    models = [KMeans(k=k, seed=seed, maxIter=1000, tol=1e-9, weightCol="_n", featuresCol="features",
+                     predictionCol=f"_label_{k}").fit(points) for k in ks]
+    labelled = points
+    for model in models:
+        labelled = model.transform(labelled)
+    labelled = labelled.withColumn("_labels", F.array(*[f"_label_{k}" for k in ks])).select(
+        "_point", "_n", "_labels", *feats)
+    silhouettes = mean_silhouettes(labelled.checkpoint(), feats, ks) if ks else []
+    history = [{"k": k, "silhouette": found} for k, found in zip(ks, silhouettes)]
+    best = max(zip(ks, silhouettes, models), key=lambda t: (t[1], -t[0]), default=None)
     if best is None:
         out = rows.withColumns({"general_cluster": F.lit(None).cast("int"), "k": F.lit(None).cast("int"),
                                 "silhouette": F.lit(None).cast("double")})
         return out, history
     k, sil, model = best
-    out = model.transform(vec).withColumns({
-        "general_cluster": F.col("_label").cast("int"), "k": F.lit(k).cast("int"), "silhouette": F.lit(sil)})
-    return out.drop("features", "_label", *feats), history
+    out = model.transform(assembler.transform(scaled)).withColumns({
+        "general_cluster": F.col(f"_label_{k}").cast("int"), "k": F.lit(k).cast("int"), "silhouette": F.lit(sil)})
+    return out.drop("features", f"_label_{k}", *feats), history
 
 
 # -------------------------------------------------- per-neighbourhood search
