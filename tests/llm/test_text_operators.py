@@ -107,6 +107,18 @@ def test_long_runs_take_linear_time_and_checks_and_context_decide():
     assert kinds == [[], [], [], [], ["iban"], ["national_id"], [], []]
 
 
+def test_accounts_end_before_short_words_that_follow():
+    # Published example accounts in made-up sentences; XX is no country and its number is made up to pass.
+    spanish, polish, unlisted = "ES91 2100 0418 4502 0005 1332", "PL61 1090 1014 0000 0712 1981 2874", "XX83 1234 5678 9012 3456"
+    for account in (spanish, spanish.replace(" ", ""), polish, unlisted):
+        for after in ("", ",", " BIC CAIXESBB", " EUR 50", " BIC", " 2024", " CODES", f" {polish}"):
+            text = f"IBAN {account}{after}"
+            assert (5, 5 + len(account), "iban") in [s[:3] for s in pii.spans(text)], text
+    assert [s[:2] for s in pii.spans(f"REF AB12 3456 7890 {spanish} {polish} EUR")] == [(19, 48), (49, 83)]
+    text = f"to {spanish} BIC X"
+    assert pii.redact(text, pii.spans(text)) == "to [IBAN] BIC X"
+
+
 def test_redaction_and_null_texts(spark):
     rows = spark.createDataFrame([("mail é a@b.co now",), (None,), ("",)], "text string")
     found = rows.select(pii.redacted(F.col("text")).alias("t"), F.size(pii.find_spans(F.col("text"))).alias("n")).collect()

@@ -33,6 +33,13 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters of an account in each country of the IBAN registry, without blanks.
+ACCOUNT_CHARS = {country: chars for chars, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 
@@ -48,6 +55,26 @@ def passes_mod97(account: str) -> bool:
     return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of bank accounts.  IBAN also takes in short words after an account, so earlier word ends are tried too.
+
+    In a country with a fixed length only the end at that length is, which
+    keeps chance hits of the checksum rare.
+    """
+    at = 0
+    while proposed := IBAN.search(text, at):
+        start, end = proposed.span()
+        ends = [end]
+        while (end := text.rfind(" ", start, end)) >= 0:
+            ends.append(end)
+        if chars := ACCOUNT_CHARS.get(text[start:start + 2]):
+            ends = [end for end in ends if end - start - text.count(" ", start, end) == chars] + ends[:1]
+        found = next((end for end in ends if passes_mod97(text[start:end])), None)
+        if found:
+            yield start, found
+        at = found or start + 1
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Spans of local part, @ and a domain with a dot, found from each @ so that long words without one cost nothing."""
     free, at = 0, text.find("@")
@@ -73,7 +100,7 @@ def spans(text: str) -> list[tuple[int, int, str, float]]:
               if 12 <= m.end() - m.start() and 12 <= len(digits := _digits(m[0])) <= 19 and passes_luhn(digits)]
     if "+" in text:
         found += [(*m.span(), "phone") for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
-    found += [(*m.span(), "iban") for m in IBAN.finditer(text) if passes_mod97(m[0])]
+    found += [(start, end, "iban") for start, end in _accounts(text)]
     found += [(*m.span(), "national_id") for m in NATIONAL_ID.finditer(text)]
     scored = []
     for start, end, kind in found:
