@@ -119,6 +119,17 @@ def test_accounts_end_before_short_words_that_follow():
     assert pii.redact(text, pii.spans(text)) == "to [IBAN] BIC X"
 
 
+def test_national_ids_have_context_on_both_sides_and_in_lists():
+    # Made-up numbers and names.
+    rows = [f"{100 + k}-45-{6000 + k}" for k in range(30)]
+    people = [f"{row}; Ana Example; 1 Long Example Street, Exampletown; born 1970" for row in rows]
+    far = " and so on" * 30
+    for text, n in (("123-45-6789 (SSN)", 1), ("ssn\n" + "\n".join(rows), 30), ("\n".join(rows) + "\nall SSN", 30),
+                    ("ssn; name\n" + "\n".join(people), 30), ("\n".join(rows), 0),
+                    (f"ssn 123-45-6789{far} 123-45-6780", 1), ("123-45-6789" + far + "ssn", 0)):
+        assert [s[2] for s in pii.spans(text)].count("national_id") == n, text
+
+
 def test_redaction_and_null_texts(spark):
     rows = spark.createDataFrame([("mail é a@b.co now",), (None,), ("",)], "text string")
     found = rows.select(pii.redacted(F.col("text")).alias("t"), F.size(pii.find_spans(F.col("text"))).alias("n")).collect()

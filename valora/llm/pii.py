@@ -22,6 +22,8 @@ CONTEXT = {
     "iban": ("iban", "account", "bank"), "national_id": ("ssn", "social security", "national id", "passport"),
 }
 CONTEXT_BONUS, CONTEXT_CHARS, LEAST_SCORE = 0.2, 40, 0.6
+#: National ids with at most so many characters between them are rows of one list, and share their context.
+LIST_CHARS = 200
 
 SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
 
@@ -91,6 +93,21 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _has_context(text: str, start: int, end: int, kind: str) -> bool:
+    """Whether a context word of the kind stands close before or after a span."""
+    near = f"{text[max(0, start - CONTEXT_CHARS):start]}\n{text[end:end + CONTEXT_CHARS]}".lower()
+    return any(word in near for word in CONTEXT[kind])
+
+
+def _listed(ids: list[tuple[int, int]], known: list[bool]) -> set[tuple[int, int]]:
+    """The ids with context, and those that a list connects with one of them."""
+    last = len(ids) - 1
+    for at, beside in [*((k, k - 1) for k in range(1, last + 1)), *((k, k + 1) for k in range(last - 1, -1, -1))]:
+        gap = max(ids[at][0], ids[beside][0]) - min(ids[at][1], ids[beside][1])
+        known[at] = known[at] or known[beside] and gap <= LIST_CHARS
+    return {span for span, sure in zip(ids, known) if sure}
+
+
 def spans(text: str) -> list[tuple[int, int, str, float]]:
     """Confirmed spans as (start, end, kind, score), by start and then kind; offsets count code points."""
     found = [(start, end, "email") for start, end in _emails(text)]
@@ -101,11 +118,13 @@ def spans(text: str) -> list[tuple[int, int, str, float]]:
     if "+" in text:
         found += [(*m.span(), "phone") for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     found += [(start, end, "iban") for start, end in _accounts(text)]
-    found += [(*m.span(), "national_id") for m in NATIONAL_ID.finditer(text)]
+    ids = [m.span() for m in NATIONAL_ID.finditer(text)]
+    sure = _listed(ids, [_has_context(text, *span, "national_id") for span in ids])
+    found += [(*span, "national_id") for span in ids]
     scored = []
     for start, end, kind in found:
-        near = text[max(0, start - CONTEXT_CHARS):start].lower()
-        score = SCORES[kind] + CONTEXT_BONUS * any(word in near for word in CONTEXT[kind])
+        context = (start, end) in sure if kind == "national_id" else _has_context(text, start, end, kind)
+        score = SCORES[kind] + CONTEXT_BONUS * context
         if kind in CERTAIN or score >= LEAST_SCORE - 1e-9:
             scored.append((start, end, kind, round(score, 2)))
     return sorted(scored, key=lambda s: (s[0], KINDS.index(s[2])))
@@ -130,7 +149,8 @@ def find_spans(text: Column) -> Column:
 
     Emails, IP addresses, payment cards (Luhn) and phone numbers are all
     reported; bank accounts (mod 97) and national ids need a score of at least
-    LEAST_SCORE, which a national id only has with context words before it.
+    LEAST_SCORE, which a national id only has with context words on either side
+    of it or of another id in the same list.
     Defined cases: a null or empty text has no spans; spans of different kinds
     may overlap.
     """
