@@ -10,7 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from valora.llm import byte_bpe, license_scan, pii, token_count, toxicity
+from valora.llm import byte_bpe, license_scan, license_wordings, pii, token_count, toxicity
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -182,6 +182,24 @@ def test_notices_are_found_in_any_place_and_with_few_changes(spark):
     assert all(by_row[i] and found_name in (by_row[i], headers.get(by_row[i])) for i, found_name in pairs)
 
 
+def test_usual_wordings_name_their_licence_only(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General "
+           "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "
+           "option) any later version.")
+    cases = [("Licensed under the MIT License", "MIT"), ("This project is distributed under the MIT license.", "MIT"),
+             (gnu.format("", 2), "GPL-2.0"), (gnu.format("", 3), "GPL-3.0 header"), (gnu.format("Lesser ", "2.1"), "LGPL-2.1"),
+             (gnu.format("Affero ", 3), "AGPL-3.0"), ("made available under the Mozilla Public License 2.0", "MPL-2.0"),
+             ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+             ("Released under the ISC License", "ISC"), ("terms: under the Eclipse Public License v2.0", "EPL-2.0"),
+             ("Text is available under the Creative Commons Attribution-ShareAlike 4.0 License", "CC-BY-SA-4.0"),
+             ("see https://creativecommons.org/publicdomain/zero/1.0/", "CC0-1.0"), ("shared under CC BY 4.0", "CC-BY-4.0"),
+             ("SPDX-License-Identifier: Apache-2.0", "Apache-2.0"), ("the terms of the contract are under review", None)]
+    cases += [(text, name) for name, text in license_wordings.PASSAGES]
+    rows = [(i, f"some words before {text} and some after") for i, (text, _) in enumerate(cases)]
+    found = license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (_, name) in enumerate(cases) if name]
+
+
 def test_digest_of_ids_is_little_endian():
     with open(RANKS, "rb") as file:
         coder = byte_bpe.Encoder(byte_bpe.parse_ranks(file.read()))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-#: Notices as their licences state them.
+from valora.llm.license_wordings import WORDINGS
+
+#: Notices as their licences state them; WORDINGS has further ones, and further licences.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0 header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
@@ -35,6 +40,9 @@ BANDS = (0, 0x5DEECE66D1A2B3C4, -0x61C8864680B583EB, 0x2545F4914F6CDD1D)
 #: Notices with fewer shingles have a window of their own in no text, so each of their shingles is a key (found surely).
 LONG_NOTICE = WINDOW + STRIDE
 
+KNOWN = ("array<struct<name:string,wordings:array<struct<shingles:array<bigint>,keys:array<bigint>,least:int,"
+         "telling:array<array<bigint>>>>>>")
+
 
 def _with_shingles(texts: DataFrame, text: str) -> DataFrame:
     """Adds ``_shingles``: hashes of each five words in a row, lower-cased, without punctuation."""
@@ -53,13 +61,29 @@ def _band_keys(stride: int) -> Column:
     return F.flatten(F.transform(starts, lambda at: F.array(*(lowest(at, mask) for mask in BANDS))))
 
 
-def _notices(spark: SparkSession, notices: dict[str, str]) -> Column:
-    """Array of (name, shingles, keys), as a constant: its size is that of the given notices."""
-    table = _with_shingles(spark.createDataFrame([*notices.items()], "name string, text string"), "text")
+def _notices(spark: SparkSession, wordings: list[tuple[str, str]]) -> tuple[Column, Column]:
+    """Array of (name, wordings), and of all their keys, as constants: their size is that of the given wordings.
+
+    ``least`` is the number of keys that a text with the wording has at least.
+    ``telling`` has, for each other licence's wording that is nearly the same,
+    the shingles that tell this one from it, such as those with the version.
+    """
+    table = _with_shingles(spark.createDataFrame(wordings, "name string, text string"), "text")
     keys = F.when(F.size("_shingles") < LONG_NOTICE, F.col("_shingles")).otherwise(_band_keys(1))
-    rows = table.select("name", F.array_distinct("_shingles").alias("shingles"), F.array_distinct(keys).alias("keys"))
-    return F.array(*(F.struct(F.lit(row.name).alias("name"), F.array(*map(F.lit, row.shingles)).alias("shingles"),
-                              F.array(*map(F.lit, row["keys"])).alias("keys")) for row in rows.collect()))
+    rows = table.select("name", F.array_distinct("_shingles").alias("shingles"), F.array_distinct(keys).alias("keys"),
+                        (F.size("_shingles") < LONG_NOTICE).alias("short")).where(F.size("shingles") > 0).collect()
+    own = [(row.name.split()[0], frozenset(row.shingles)) for row in rows]
+    by_name: dict[str, dict[frozenset, dict]] = {}
+    for row, (licence, shingles) in zip(rows, own):
+        least = math.ceil(LEAST_CONTAINMENT * len(shingles))
+        rivals = {shingles - other for name, other in own if len(shingles & other) >= least and name != licence}
+        by_name.setdefault(row.name, {})[shingles] = {
+            "shingles": row.shingles, "keys": row["keys"], "least": least if row.short else 1,
+            "telling": [[*rival] for rival in rivals if rival]}
+    known = [{"name": name, "wordings": [*texts.values()]} for name, texts in by_name.items()]
+    # One constant as JSON: thousands of single ones would take longer to hand over than the scan.
+    return (F.from_json(F.lit(json.dumps(known)), KNOWN),
+            F.from_json(F.lit(json.dumps([*{key for row in rows for key in row["keys"]}])), "array<bigint>"))
 
 
 def scan(docs: DataFrame, notices: dict[str, str] | None = None, text: str = "text") -> DataFrame:
@@ -68,20 +92,34 @@ def scan(docs: DataFrame, notices: dict[str, str] | None = None, text: str = "te
     Windows of a text whose keys meet those of a notice retrieve it.  The
     notice counts as found if some stretch of the text, up to 2.5 times as
     long as the notice, has at least 0.8 of its shingles; ``containment`` is
-    the highest such share.  Everything happens within the document's row.
+    the highest such share, over all wordings of the notice.  Where another
+    licence's wording is nearly the same, the stretch must also have words that
+    tell them apart.  Everything happens within the document's row.
 
     Defined cases: null and empty texts, and those of fewer than five words,
     have no notice; repeated rows report each; extra columns are ignored; a
     notice of fewer than five words is never found.
     """
-    known = _notices(docs.sparkSession, notices or NOTICES)
+    known, keys = _notices(docs.sparkSession, [*notices.items()] if notices else [*NOTICES.items(), *WORDINGS])
     hashed = _with_shingles(docs.select("doc_id", F.col(text).alias("_text")), "_text").drop("_text")
-    keyed = hashed.withColumn("_keys", F.concat("_shingles", _band_keys(STRIDE)))
-    met = keyed.select("doc_id", "_shingles", F.explode(F.filter(
-        known, lambda notice: F.arrays_overlap(notice["keys"], "_keys"))).alias("notice"))
-    met = met.select("doc_id", "_shingles", F.col("notice.name").alias("license"), F.col("notice.shingles").alias("own"),
-                     F.ceil(F.size("notice.shingles") * 1.25).cast("int").alias("step"))
-    shares = F.transform(F.sequence(F.lit(1), F.size("_shingles"), F.col("step")), lambda at: F.size(
-        F.array_intersect(F.slice("_shingles", at, 2 * F.col("step")), "own")) / F.size("own"))
-    return (met.select("doc_id", "license", F.array_max(shares).alias("containment"))
+    keyed = hashed.withColumn("_met", F.array_intersect(F.concat("_shingles", _band_keys(STRIDE)), keys))
+
+    def retrieved(wording: Column) -> Column:
+        return F.size(F.array_intersect(wording["keys"], "_met")) >= wording["least"]
+
+    def share(wording: Column) -> Column:
+        step, size = F.ceil(F.size(wording["shingles"]) * 1.25).cast("int"), F.size(wording["shingles"])
+
+        def of_stretch(at: Column) -> Column:
+            stretch = F.array_intersect(F.slice("_shingles", at, 2 * step), wording["shingles"])
+            told = F.forall(wording["telling"], lambda shingles: F.arrays_overlap(shingles, stretch))
+            return F.when(told, F.size(stretch) / size).otherwise(0.0)
+
+        return F.array_max(F.transform(F.sequence(F.lit(1), F.size("_shingles"), step), of_stretch))
+
+    # Outer, as a filter inferred for a plain explode would hash every text twice; texts without notices drop out below.
+    met = keyed.select("doc_id", "_shingles", "_met", F.explode_outer(F.when(F.size("_met") > 0, F.filter(
+        known, lambda notice: F.exists(notice["wordings"], retrieved)))).alias("notice"))
+    shares = F.transform(F.filter("notice.wordings", retrieved), share)
+    return (met.select("doc_id", F.col("notice.name").alias("license"), F.array_max(shares).alias("containment"))
             .where(F.col("containment") >= LEAST_CONTAINMENT))
