@@ -37,7 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text (little-endian unsigned 32-bit integers) and their number."""
-    encode = byte_bpe.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    # Few remembered states: the workers of earlier stages live on beside the encoder.
+    encode = byte_bpe.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), max_states=50_000)
     ids = docs.select("doc_id", "lang", "source", encode(F.col("text")).alias("ids"))
     return ids.withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
 

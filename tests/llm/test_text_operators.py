@@ -1,3 +1,4 @@
+import gc
 import hashlib
 import os
 import random
@@ -47,6 +48,22 @@ def test_transducer_equals_plain_merging_on_random_bytes():
         assert machine.encode(piece) == [machine.ranks[t] for t in machine.merge(piece)]
 
 
+def test_dropped_states_are_freed_without_the_collector():
+    with open(RANKS, "rb") as file:
+        machine = byte_bpe.Transducer(byte_bpe.parse_ranks(file.read()), max_states=500)
+    rng = random.Random(9)
+    gc.collect()
+    gc.disable()
+    try:
+        for _ in range(5000):
+            piece = bytes(rng.choices(b"abcdefgh", k=12))
+            assert machine.encode(piece) == [machine.ranks[t] for t in machine.merge(piece)]
+        alive = [x for x in gc.get_objects() if type(x) is byte_bpe.State]
+        assert len(alive) < 600
+    finally:
+        gc.enable()
+
+
 def test_stream_decoding_joins_split_characters():
     assert "".join(byte_bpe.decode_stream([0, 1, 2, 0], {0: b"\xe2\x82", 1: b"\xac", 2: b"x"}, chunk=1)) == "€x�"
 

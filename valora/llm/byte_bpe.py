@@ -37,7 +37,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BEYOND_BASIC = re.compile("[\U00010000-\U0010ffff]")
 
 #: Pieces and states that a worker remembers, about, so that memory stays bounded.
-MAX_PIECES, MAX_STATES = 600_000, 300_000
+MAX_PIECES, MAX_STATES = 400_000, 200_000
 #: Rows whose results leave a worker together.
 ROWS_OUT = 256
 
@@ -59,10 +59,13 @@ class State(dict):
 
 
 class Transducer:
-    """Encodes pieces of bytes; states and transitions are made when first needed."""
+    """Encodes pieces of bytes; states and transitions are made when first needed.
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    Beyond ``max_states`` all states are dropped and made anew as needed.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
+        self.ranks, self.max_states, self.states = ranks, max_states, {}
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         #: The tokens' trie: child of a node by ``node << 8 | byte``, and each node's rank (-1: not a whole token).
         self.children: dict[int, int] = {}
@@ -78,9 +81,15 @@ class Transducer:
         self.inner = {key >> 8 for key in self.children}
         self.spines: dict[tuple[bytes, bool], list[tuple[bytes, float]]] = {}
         self.apart: dict[int, bool] = {}
-        self._restart()
+        self.restart()
 
-    def _restart(self) -> None:
+    def restart(self) -> None:
+        """Forgets all states but the first.
+
+        States refer to each other in cycles; emptied ones are freed at once, also while the collector is off.
+        """
+        for state in self.states.values():
+            state.clear()
         # A guess is (rank of the last whole token or -1, trie node of the bytes after it, ranks not yet emitted).
         self.start = State(((-1, 0, ()),))
         self.states: dict[tuple, State] = {self.start.guesses: self.start}
@@ -168,7 +177,7 @@ class Transducer:
                 pair = last << 32 | rank
                 fits = apart.get(pair)
                 if fits is None:
-                    if len(apart) >= 2 * MAX_STATES:
+                    if len(apart) >= 2 * self.max_states:
                         apart.clear()
                     fits = apart[pair] = self.stay_apart(last, rank)
                 if fits:
@@ -178,8 +187,8 @@ class Transducer:
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one match of the split pattern."""
-        if len(self.states) > MAX_STATES:
-            self._restart()
+        if len(self.states) > self.max_states:
+            self.restart()
         state, out = self.start, []
         for byte in piece:
             state, emitted = state.get(byte) or self._step(state, byte)
@@ -221,8 +230,8 @@ class Encoder:
     A full memo becomes the older one, from which pieces still in use return.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.transducer, self.memo, self.older = Transducer(ranks), {}, {}
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_states: int = MAX_STATES):
+        self.transducer, self.memo, self.older = Transducer(ranks, max_states), {}, {}
         self.split, self.split_basic = regex.compile(pattern), basic_pattern(pattern)
 
     def encode(self, text: str) -> bytes:
@@ -272,6 +281,7 @@ def _encoded(batches: Iterator[pa.Array], coder: Encoder) -> Iterator[list[bytes
         for texts in _few_at_a_time(batches):
             yield [coder.encode((text.as_py() or b"").decode("utf-8", "replace")) for text in texts]
     finally:
+        coder.transducer.restart()
         gc.enable()
 
 
@@ -280,16 +290,18 @@ def _read(ranks_file: str) -> bytes:
         return file.read()
 
 
-def encoder(ranks_file: str, pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
+def encoder(ranks_file: str, pattern: str = SPLIT_PATTERN,
+            max_states: int = MAX_STATES) -> Callable[[Column], Column]:
     """Column function: a text's ids as little-endian unsigned 32-bit integers, one after another.
 
-    ``ranks_file`` is read here, once; its bytes travel with the tasks.
+    ``ranks_file`` is read here, once; its bytes travel with the tasks.  Each
+    100,000 remembered states take about 70 MB of a worker.
     """
     lines = _read(ranks_file)
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in _encoded(batches, Encoder(parse_ranks(lines), pattern)):
+        for ids in _encoded(batches, Encoder(parse_ranks(lines), pattern, max_states)):
             yield pa.array(ids, pa.binary())
 
     return lambda text: encode(text.cast("binary"))
