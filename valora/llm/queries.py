@@ -11,8 +11,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from valora.llm import (byte_bpe, chat_format, license_scan, mixing, pii, quality, simhash, token_count, toxicity,
-                        vector_dedup)
+from valora.llm import (byte_bpe, chat_format, filter_audit, license_scan, mixing, pii, quality, simhash, source_divergence,
+                        token_blocks, token_count, toxicity, vector_dedup)
+from valora.session import fresh_path
 
 #: A text counts as toxic from this probability on.
 TOXIC_FROM = 0.4
@@ -108,3 +109,23 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     judged = quality.judge(_table(spark, base, "documents").select("doc_id", "text", "source"), keep_text=False)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          "kept")
+
+
+def source_distances(spark: SparkSession, base: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and the words that mark each source."""
+    return source_divergence.audit(_table(spark, base, "documents"))
+
+
+def stored_token_ids(spark: SparkSession, base: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Writes the token ids of all documents as compressed blocks and reads back where each document lies, with a checksum."""
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    path = fresh_path(spark, "token-blocks")
+    token_blocks.write(_table(spark, base, "documents"), path, tokenizer_json)
+    return token_blocks.read(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five document filters remove, step by step, in each of their 120 orders."""
+    return filter_audit.audit(_table(spark, base, "documents"), _table(spark, base, "labels"))
