@@ -175,3 +175,13 @@ def test_no_token_ids(spark, tmp_path):
     with open(VOCABULARY, encoding="utf-8") as file:
         token_blocks.write(spark.createDataFrame([], "doc_id long, text string"), f"{tmp_path}/none", file.read())
     assert token_blocks.read(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_word_by_word_ids_equal_whole_texts():
+    tokenizer, rng = Tokenizer.from_file(VOCABULARY), random.Random(3)
+    memo = token_blocks.WordMemo(tokenizer, "<u4", most=500)
+    signs = ["a", "Zé", "1", "²", "½", "'s", "'", "_", "-", ".", " ", "  ", "\n", "\t", "\xa0", "\x1c", "ǅ", "ж", "字", "\u3000", "“", "e\u0301", "😀"]
+    for latin in (18, len(signs)):
+        for _ in range(4000):
+            text = "".join(rng.choices(signs[:latin - 1], k=rng.randint(0, 14)))
+            assert np.frombuffer(memo.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)

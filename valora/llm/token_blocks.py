@@ -21,6 +21,7 @@ are little-endian.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -41,7 +42,9 @@ SCALE_BITS = 20
 LOW = 1 << 31
 LANES, STEPS_A_CHECKPOINT, BLOCK_IDS = 1024, 256, 1 << 20
 #: Characters that are tokenized together, about; results leave a worker in parts of about as many bytes.
-CHUNK = 1 << 20
+CHUNK, ROWS_OUT = 1 << 20, 1000
+#: Words whose ids a worker remembers.
+MAX_WORDS = 500_000
 
 BLOCKS = ("shard int, block int, ids_before long, doc_ids array<long>, doc_lengths array<long>, lanes int, states binary, "
           "word_at array<long>, crc32 array<long>, code binary")
@@ -145,7 +148,51 @@ def parts_of(text: str, size: int = CHUNK) -> list[str]:
     return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
 
 
-def _tokenized(tokenizer_json: str, end_id: int):
+#: White space and a word.  Byte-level BPE joins nothing across a word's start, so each tokenizes alone as in its text.
+WORDS = re.compile(r"\s*\S+|\s+")
+#: The same for texts of Latin letters and signs, with words also cut after letters and digits.
+LATIN = r"0-9A-Za-z\xaa\xb2\xb3\xb5\xb9\xba\xbc-\xbe\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+LATIN_WORDS, BEYOND_LATIN = re.compile(rf"\s*[^\s{LATIN}]*[{LATIN}]+|\s*\S+|\s+"), re.compile("[^\0-\u024f]")
+
+
+class WordMemo:
+    """Tokenizes texts with a byte-level BPE tokenizer and remembers the ids of their words."""
+
+    def __init__(self, tokenizer, kind: str, most: int = MAX_WORDS):
+        self.tokenizer, self.kind, self.most, self.known = tokenizer, kind, most, {}
+        vocabulary = tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        # Each character of a byte-level token stands for a byte.
+        self.n_bytes[[*vocabulary.values()]] = [*map(len, vocabulary)]
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as numbers of the memo's kind."""
+        return b"".join(self._encode_part(part) for part in parts_of(text))
+
+    def _encode_part(self, text: str) -> bytes:
+        words = (WORDS if BEYOND_LATIN.search(text) else LATIN_WORDS).findall(text)
+        ids = [*map(self.known.get, words)]
+        if None in ids:
+            if len(self.known) > self.most:
+                self.known.clear()
+            new = self._encode_new({word for word, found in zip(words, ids) if found is None})
+            ids = [new[word] if found is None else found for word, found in zip(words, ids)]
+            self.known.update((word, found) for word, found in new.items() if len(word) <= 64)
+        return b"".join(ids)
+
+    def _encode_new(self, words: set[str]) -> dict[str, bytes]:
+        """Words that start with white space go through the tokenizer as one text, whose ids their lengths divide."""
+        joined = [word for word in words if word[0].isspace() and not word[-1].isspace()]
+        alone = list(words.difference(joined))
+        whole, *others = self.tokenizer.encode_batch_fast(["".join(joined), *alone], add_special_tokens=False)
+        ids = np.array(whole.ids, self.kind)
+        ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(word.encode()) for word in joined])) + 1
+        width, ids = ids.itemsize, ids.tobytes()
+        found = {word: ids[a * width:b * width] for word, a, b in zip(joined, [0, *ends.tolist()], ends.tolist())}
+        return found | {word: np.array(one.ids, self.kind).tobytes() for word, one in zip(alone, others)}
+
+
+def _tokenized(tokenizer_json: str, end_id: int, kind: str):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -153,47 +200,47 @@ def _tokenized(tokenizer_json: str, end_id: int):
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
-        end = np.array([end_id], "<u4").tobytes()
-
-        def encode(texts: list[str]) -> list[bytes]:
-            parts = [parts_of(text) for text in texts]
-            if all(len(p) == 1 for p in parts):
-                return [np.array(e.ids, "<u4").tobytes() + end for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            return [b"".join(np.array(tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes() for part in p) + end
-                    for p in parts]
-
+        memo, end = WordMemo(tokenizer, kind), np.array([end_id], kind).tobytes()
         for batch in batches:
-            start, size = 0, 0
-            for k, n_bytes in enumerate(pa.compute.binary_length(batch["text"]).to_pylist()):
-                size += n_bytes
-                if size >= CHUNK or k == len(batch) - 1:
-                    rows = batch.slice(start, k + 1 - start)
-                    yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(encode(rows["text"].to_pylist()), pa.binary())], ["doc_id", "ids"])
-                    start, size = k + 1, 0
+            doc_ids, coded, size = [], [], 0
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                doc_ids.append(doc_id.as_py())
+                coded.append(memo.encode(text.as_py()) + end)
+                size += len(coded[-1])
+                if size >= CHUNK or len(doc_ids) == ROWS_OUT:
+                    yield _coded_rows(doc_ids, coded)
+                    doc_ids, coded, size = [], [], 0
+            yield _coded_rows(doc_ids, coded)
 
     return tokenize
 
 
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch["ids"]:
-            found = np.bincount(np.frombuffer(ids.as_py(), "<u4"), minlength=len(counts))
-            found[:len(counts)] += counts
-            counts = found
-    tokens = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.int64()), pa.array(counts[tokens], pa.int64())], ["token", "n"])
+def _coded_rows(doc_ids: list, coded: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(coded, pa.binary())], ["doc_id", "ids"])
+
+
+def _counted(n_tokens: int, kind: str):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_tokens, np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), 100):
+                ids = np.frombuffer(b"".join(batch["ids"][start:start + 100].to_pylist()), kind)
+                counts += np.bincount(ids, minlength=n_tokens)
+        tokens = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.int64()), pa.array(counts[tokens], pa.int64())], ["token", "n"])
+
+    return count
 
 
-def _encoded(freq: np.ndarray, block_ids: int):
+def _encoded(freq: np.ndarray, block_ids: int, kind: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, shard = Table(freq), TaskContext.get().partitionId()
+        table, shard, width = Table(freq), TaskContext.get().partitionId(), np.dtype(kind).itemsize
         doc_ids, texts, held, number, before = [], [], 0, 0, 0
 
         def close() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(texts), "<u4")
+            ids = np.frombuffer(b"".join(texts), kind)
             block = encode_block(ids, table)
-            row = {"shard": shard, "block": number, "ids_before": before, "doc_ids": doc_ids, "doc_lengths": [len(t) // 4 for t in texts],
+            row = {"shard": shard, "block": number, "ids_before": before, "doc_ids": doc_ids, "doc_lengths": [len(t) // width for t in texts],
                    "lanes": block.lanes, "states": block.states.astype("<u8").tobytes(), "word_at": block.word_at, "crc32": block.crc32,
                    "code": block.code.astype("<u4").tobytes()}
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.binary(),
@@ -204,7 +251,7 @@ def _encoded(freq: np.ndarray, block_ids: int):
             for doc_id, ids in zip(batch["doc_id"], batch["ids"]):
                 doc_ids.append(doc_id.as_py())
                 texts.append(ids.as_py())
-                held += len(texts[-1]) // 4
+                held += len(texts[-1]) // width
                 if held >= block_ids:
                     yield close()
                     doc_ids, texts, held, number, before = [], [], 0, number + 1, before + held
@@ -248,14 +295,17 @@ def write(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 0, bloc
     rows that repeat an id are all written; no documents make an empty table.
     """
     spark = docs.sparkSession
+    n_tokens = max(end_id, *json.loads(tokenizer_json)["model"]["vocab"].values()) + 1
+    # Until they are coded, the ids take up as little room as the vocabulary allows.
+    kind = "<u2" if n_tokens <= 1 << 16 else "<u4"
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     plain = fresh_path(spark, "token-ids")
-    rows.mapInArrow(_tokenized(tokenizer_json, end_id), "doc_id long, ids binary").write.parquet(plain)
+    rows.mapInArrow(_tokenized(tokenizer_json, end_id, kind), "doc_id long, ids binary").write.parquet(plain)
     tokens = spark.read.schema("doc_id long, ids binary").parquet(plain)
 
     # One row for each token of the vocabulary at most.
-    found = tokens.select("ids").mapInArrow(_frequencies, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(max((r.token for r in found), default=end_id) + 1, np.int64)
+    found = tokens.select("ids").mapInArrow(_counted(n_tokens, kind), "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(n_tokens, np.int64)
     counts[[r.token for r in found]] = [r.n for r in found]
     freq = Table.of_counts(counts).freq.astype(np.int64)
     spark.createDataFrame([(int(t), int(freq[t])) for t in np.flatnonzero(freq)], "token long, freq long").coalesce(1).write.parquet(
@@ -263,7 +313,8 @@ def write(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 0, bloc
 
     # The ids' hash spreads rows that share one doc_id and puts them in a fixed order.
     order = ["doc_id", F.xxhash64("ids")]
-    tokens.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_encoded(freq, block_ids), BLOCKS).write.parquet(f"{path}/blocks")
+    tokens.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_encoded(freq, block_ids, kind), BLOCKS).write.parquet(
+        f"{path}/blocks")
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
