@@ -49,6 +49,20 @@ def upsert_register(register: DataFrame, updates: DataFrame, keys: list[str], co
     return keep_last(both, keys, order).select(*columns)
 
 
+def merge_with_change(stored: DataFrame, rows: DataFrame, keys: list[str], columns: list[str], order: list[str]) -> DataFrame:
+    """Stored rows with new ones merged in by ``keys``, and the ``change`` of each: ``new``, ``replaced`` or null.
+
+    A new row replaces the stored one of its key; of several new rows the last by ``order`` counts.
+    """
+    old = stored.select(*columns).withColumn("_given", F.lit(0))
+    both = old.unionByName(rows.select(*columns, *(c for c in order if c not in columns)).withColumn("_given", F.lit(1)), True)
+    rest = [c for c in columns if c not in keys]
+    merged = both.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct("_given", *order)).alias("_row"),
+                                     F.min("_given").alias("_least"), F.max("_given").alias("_most"))
+    change = F.when(F.col("_least") == 1, "new").when(F.col("_most") == 1, "replaced")
+    return merged.select(*keys, "_row.*", change.alias("change")).select(*columns, "change")
+
+
 def history_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*HISTORY_COLUMNS)
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valora.operators import dedupe, geo, registry
+from valora.operators import dedupe, geo, properties, registry
 from valora.plans import inputs
 from valora.session import list_dir, path_exists
 from valora.sources.tables import PORTALS, REGISTER_COLUMNS, read_table, table_exists
@@ -85,6 +85,11 @@ def dedupe_portals_against_auctions(spark: SparkSession, base: str) -> DataFrame
     return dedupe.remove_matched(reg, dedupe.match_pairs(reg, inputs.auctions(spark, base)))
 
 
+def resolve_properties(spark: SparkSession, base: str) -> DataFrame:
+    """Portal adverts grouped into properties, within and across portals."""
+    return properties.resolve(inputs.register(spark, base))
+
+
 def geocode_addresses(spark: SparkSession, base: str) -> DataFrame:
     """Coordinates of every register row looked up by formatted address."""
     gz = read_table(spark, base, "gazetteer")
