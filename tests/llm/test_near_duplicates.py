@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from valora.llm import components, simhash, vector_dedup
+from valora.llm import simhash, vector_dedup
+from valora.operators import components
 
 TEXT_SCHEMA = "doc_id long, text string, source string, print string, component_id string"
 
