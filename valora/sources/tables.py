@@ -40,6 +40,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "listing_register": _schema(*LISTING_COLUMNS),
     "listing_updates": _schema(("batch_id", L), ("loaded_at", TS), *LISTING_COLUMNS),
     "listing_history": _schema(("id", S), ("source", S), ("datahora", TS), ("preco", D)),
+    "listing_archive": _schema(("id", S), ("source", S), ("datahora", TS), ("preco", D), ("tamanho", D), ("n_quartos", I),
+                               ("rua", S), ("bairro", S), ("cidade", S)),
     "auction_register": _schema(*AUCTION_COLUMNS),
     "auction_history": _schema(*AUCTION_HISTORY_COLUMNS),
     "listing_pages": _schema(
