@@ -53,6 +53,21 @@ def _visit(part: Column) -> Column:
         F.coalesce(placeholder, F.lit("<|document|>")))
 
 
+def _joined(parts: Column) -> Column:
+    """Parts with neighbouring texts as one, so that no control string can be put together from pieces."""
+    empty = F.array().cast(PARTS)
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        both = F.struct(part["type"].alias("type"), F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit(""))).alias("text"),
+                        part["ref"].alias("ref"), part["units"].alias("units"))
+        follows = (F.size(done) > 0) & (last["type"] == "text") & (part["type"] == "text")
+        return F.when(follows, F.concat(F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))), F.array(both))).otherwise(
+            F.concat(done, F.array(part))).cast(PARTS)
+
+    return F.when(F.size(parts) > 1, F.aggregate(parts, empty, add)).otherwise(parts)
+
+
 def _needs(part: Column) -> Column:
     each = F.when(part["type"] == "image", UNIT_TOKENS["image"]).when(
         part["type"] == "audio", UNIT_TOKENS["audio"]).otherwise(UNIT_TOKENS["document"])
@@ -76,7 +91,7 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
     """
     role = _escape_role(F.coalesce("role", F.lit("")))
     head = F.concat(F.lit(TURN), role, F.lit("\n"))
-    visited = turns.withColumn("parts", F.coalesce("parts", F.array().cast(PARTS))).select(
+    visited = turns.withColumn("parts", _joined(F.coalesce("parts", F.array().cast(PARTS)))).select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), head.alias("head"),
         F.array_join(F.transform("parts", _visit), "").alias("body"),
         F.transform(F.filter("parts", lambda p: p["type"] != "text"), _needs).alias("files"))

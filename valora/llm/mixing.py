@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from valora.llm.quality import whole_rows
 from valora.session import shared_dir
 
 BLOCK_WORDS = 1024
@@ -146,16 +147,17 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataF
     text's length.  Cases are defined as for ``mix_report``.
     """
     shared_dir(docs.sparkSession)
-    marked = docs.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    sized = _sized(marked).checkpoint()
+    marked = docs.select(whole_rows(docs).alias("document"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    sized = _sized(marked.select("row", "document.doc_id", "document.text", "document.source")).checkpoint()
     goals = targets(sized).checkpoint()
     ranges = (_takes(sized, goals, block_words, seed).groupBy("row", "epoch")
               .agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("ranges"),
                    F.sum(F.col("end") - F.col("first")).alias("taken")))
     cut = (marked.join(ranges.join(sized.select("row", "size"), "row"), "row")
            .withColumn("_words", F.when(F.col("taken") < F.col("size"), F.split(
-               F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"))))
+               F.regexp_replace("document.text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"))))
     part = F.array_join(F.flatten(F.transform("ranges", lambda r: F.slice(
         "_words", (r["first"] + 1).cast("int"), (r["end"] - r["first"]).cast("int")))), "")
-    return cut.withColumn("text", F.when(F.col("taken") < F.col("size"), part).otherwise(F.col("text"))).withColumn(
-        "n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = cut.withColumn("new_text", F.when(F.col("taken") < F.col("size"), part).otherwise(F.col("document.text")))
+    new = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
+    return cut.select(*(new.get(name, F.col("document")[name]).alias(name) for name in docs.columns))

@@ -19,6 +19,11 @@ def word_array(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{WHITE}]+"), "")
 
 
+def whole_rows(docs: DataFrame) -> Column:
+    """All columns of a table as one, so that columns added beside it can't clash with them."""
+    return F.struct(*(docs[f"`{name}`"] for name in docs.columns))
+
+
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds what the rules look at, as long columns: n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words.
 
@@ -103,3 +108,9 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", keep_text:
     return (judged.withColumn("host_poor", F.coalesce("_poor", F.lit(False))).drop("_host", "_poor")
             .withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & ~(F.col("host_poor") & any_failed())))
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The documents that ``judge`` keeps, with their columns, of any name, as they were."""
+    packed = docs.select("text", "source", whole_rows(docs).alias("document"))
+    return judge(packed, keep_text=False).where("kept").select("document.*")

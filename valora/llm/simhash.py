@@ -10,6 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
+from valora.llm.quality import whole_rows
 from valora.operators.components import connected_components
 from valora.session import shared_dir
 from valora.shipping import ship_by_value
@@ -106,13 +107,15 @@ def keep_one(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) ->
     """The documents without near copies: of each group that ``near_duplicates`` finds, the one with the lowest doc_id.
 
     Of rows that repeat this doc_id one stays, and a null doc_id stays only in
-    a group without others.  Columns are as before.
+    a group without others.  Null, empty and blank texts are one group.
+    Columns of any name come back as they were; an empty table stays empty.
     """
     shared_dir(docs.sparkSession)
-    marked = _marked(docs.withColumn("_row", F.monotonically_increasing_id()), shingle_words).checkpoint()
-    kept = (marked.select("doc_id", "_row", "print").join(_components(marked, max_distance), "print")
-            .groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("kept")))
-    return marked.join(kept.select(F.col("kept._row").alias("_row")), "_row", "left_semi").select(docs.columns)
+    packed = docs.select("doc_id", "text", whole_rows(docs).alias("document"), F.monotonically_increasing_id().alias("row"))
+    marked = _marked(packed, shingle_words).drop("text").checkpoint()
+    kept = (marked.select("doc_id", "row", "print").join(_components(marked, max_distance), "print")
+            .groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("kept")))
+    return marked.join(kept.select(F.col("kept.row").alias("row")), "row", "left_semi").select("document.*")
 
 
 def _marked(docs: DataFrame, shingle_words: int) -> DataFrame:
