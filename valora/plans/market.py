@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valora.operators import clean, market
+from valora.operators import clean, market, spells
 from valora.plans import inputs
 from valora.plans.sql_common import (AUCTION_CLEAN, KB_CLEAN, KB_CLEAN_TRAINING, KB_FIRST,
                                      NEIGHBORHOOD_STATS, OPEN_AUCTIONS, fold, with_ctes)
@@ -75,6 +75,17 @@ def market_price_index(spark: SparkSession, base: str) -> DataFrame:
                                       price_index_unpivot(spark, base))
 
 
+def matched_price_index(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly price index from the price changes of the same listings, against the published index."""
+    return market.matched_price_index(inputs.kb_clean(spark, base), read_table(spark, base, "listing_history"),
+                                      price_index_unpivot(spark, base))
+
+
+def time_on_market(spark: SparkSession, base: str) -> DataFrame:
+    """How long adverts stay on the market, by neighbourhood and city-wide."""
+    return spells.survival_curves(spells.market_spells(read_table(spark, base, "listing_history")), inputs.register(spark, base))
+
+
 KNOWLEDGE_BASE_UNION_SQL = """
 SELECT id, source, preco, tamanho, n_quartos, n_banheiros, n_garagem, bairro, latitude, longitude
 FROM listing_register WHERE source IN ('portal_a','portal_b','portal_c')"""
@@ -137,3 +148,28 @@ FROM idx i
 LEFT JOIN idx b ON b.bedrooms = i.bedrooms
   AND b.ref_month = strftime(strptime(i.ref_month || '-01', '%Y-%m-%d') - INTERVAL 1 MONTH, '%Y-%m')
 LEFT JOIN published p ON p.ref_month = i.ref_month AND p.bedrooms = i.bedrooms"""
+
+
+TIME_ON_MARKET_SQL = f"""
+WITH seen AS (
+  SELECT source, id, datahora, coalesce(datahora - lag(datahora) OVER w > INTERVAL 90 DAY, false)::INT AS starts
+  FROM (SELECT DISTINCT source, id, datahora FROM listing_history WHERE datahora IS NOT NULL)
+  WINDOW w AS (PARTITION BY source, id ORDER BY datahora)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY source, id ORDER BY datahora) AS spell FROM seen),
+spells AS (
+  SELECT source, id, date_diff('day', min(datahora)::DATE, max(datahora)::DATE) AS days,
+         (SELECT max(datahora) FROM listing_history) - max(datahora) <= INTERVAL 90 DAY AS is_open
+  FROM numbered GROUP BY source, id, spell),
+placed AS (
+  SELECT days, is_open, bairro FROM spells LEFT JOIN
+    (SELECT source, id, max({fold('bairro')}) AS bairro FROM listing_register GROUP BY ALL) USING (source, id)),
+grouped AS (
+  SELECT 'city' AS level, NULL AS bairro, days, is_open FROM placed
+  UNION ALL SELECT 'bairro', bairro, days, is_open FROM placed WHERE bairro <> ''),
+lengths AS (
+  SELECT level, bairro, days, count(*) FILTER (NOT is_open) AS n_closed, count(*) FILTER (is_open) AS n_open FROM grouped GROUP BY ALL),
+at_risk AS (
+  SELECT *, (sum(n_closed + n_open) OVER (PARTITION BY level, bairro ORDER BY days DESC))::BIGINT AS n_at_risk FROM lengths)
+SELECT level, bairro, days::INT AS days, n_at_risk, n_closed, n_open,
+       product(1 - n_closed / n_at_risk) OVER (PARTITION BY level, bairro ORDER BY days) AS survival
+FROM at_risk"""
