@@ -1,6 +1,7 @@
 """Invariants of the learned steps: geo clusters, split, clusters, price model."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from valora.operators import clusters, model
@@ -104,18 +105,30 @@ def test_neighborhood_clusters_and_report(spark, sf0001):
     assert {r.level for r in rep} <= {"neighborhood", "general"}
 
 
-def test_large_neighbourhoods_use_distributed_search(spark, sf0001):
-    rows = clustering.cluster_rows(spark, sf0001)
-    counts = sorted((r["count"] for r in rows.where("bairro IS NOT NULL").groupBy("bairro").count().collect()),
-                    reverse=True)
-    bound = counts[1] if counts[1] < counts[0] else counts[0] - 1
-    out = clusters.neighborhood_clusters(rows, max_group_rows=bound).toPandas()
-    sizes = out.groupby("bairro")["id"].transform("count")
-    big = out[(sizes > bound) & out["bairro"].notna()]
-    assert len(big) > 0 and big["neighborhood_cluster"].notna().all()
-    for _, g in big.groupby("bairro"):
-        assert g["k"].nunique() == 1 and g["neighborhood_cluster"].max() < g["k"].iloc[0]
-    assert len(out) == rows.count()
+@pytest.mark.parametrize("start_points, block_points", [(2000, 4096), (25, 16)])
+def test_neighborhood_clusters_are_nearest_and_have_the_best_silhouette(spark, sf0001, start_points, block_points):
+    """Also when the search starts from a few points of each neighbourhood and compares them in small blocks."""
+    rows = clustering.cluster_rows(spark, sf0001).toPandas()
+    found = clusters.neighborhood_clusters(spark.createDataFrame(rows[["id", "bairro", *clusters.CLUSTER_FEATURES]]),
+                                           start_points=start_points, block_points=block_points).toPandas()
+    assert sorted(found.id) == sorted(rows.id)
+    checked = 0
+    for _, own in rows.merge(found.drop(columns="bairro"), on="id").dropna(subset="k").groupby("bairro"):
+        x, label = own[clusters.CLUSTER_FEATURES].to_numpy(dtype=float), own["neighborhood_cluster"].to_numpy(dtype=int)
+        x = (x - x.min(axis=0)) / np.where(np.ptp(x, axis=0) > 0, np.ptp(x, axis=0), 1)
+        names = np.unique(label)
+        centres = np.array([x[label == c].mean(axis=0) for c in names])
+        apart = ((x[:, None] - centres) ** 2).sum(axis=2)
+        assert (apart[np.arange(len(x)), np.searchsorted(names, label)] <= apart.min(axis=1) + 1e-9).all()
+        distances = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
+        values = []
+        for i, c in enumerate(label):
+            a = distances[i, label == c].sum() / max(1, (label == c).sum() - 1)
+            b = min((distances[i, label == o].mean() for o in names if o != c), default=0)
+            values.append((b - a) / max(a, b) if (label == c).sum() > 1 and len(names) > 1 and max(a, b) > 0 else 0)
+        assert own.k.nunique() == 1 and abs(np.mean(values) - own.silhouette.iloc[0]) < 1e-9
+        checked += 1
+    assert checked > 3
 
 
 def test_cluster_statistics_cover_all_rows(spark, sf0001):

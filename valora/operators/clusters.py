@@ -1,14 +1,12 @@
 """Silhouette-chosen k-means clusters of listings by size and counts.
 
-General clusters: Spark ML k-means for each k, and the exact (Euclidean)
-silhouette of its labels.  The silhouette needs every point's mean distance
-to every cluster; the scaled points (a size-checked table of four numbers per
-row) are broadcast and each partition computes its own points' values with
-numpy in blocks, so no pair is ever materialised as a row.
-
-Neighbourhood clusters: the same search inside each neighbourhood, run as a
-grouped ``applyInPandas`` (one neighbourhood per group) with a small numpy
-k-means (k-means++ starts, Lloyd iterations).
+General clusters: Spark ML k-means for each k over all listings.
+Neighbourhood clusters: k-means inside every neighbourhood, for all of them
+and every k at once; a step is one pass over the points and one aggregation.
+
+Both take the k whose labels have the best exact silhouette.  That needs every
+point's mean distance to every cluster: distinct points are dealt into blocks,
+each two blocks of a group meet in a task, and no pair is ever a row.
 """
 
 from __future__ import annotations
@@ -33,6 +31,8 @@ UNLABELLED_BAIRRO = "não encontrado"
 _BLOCK = 1024
 # Distinct points of a block, about; a task compares two blocks.
 BLOCK_POINTS = 4096
+# Distinct points of a neighbourhood from which its search starts, about.
+START_POINTS = 2000
 
 
 def minmax_scaled(rows: DataFrame, cols: list[str] = CLUSTER_FEATURES, prefix: str = "s_") -> DataFrame:
@@ -48,29 +48,6 @@ def minmax_scaled(rows: DataFrame, cols: list[str] = CLUSTER_FEATURES, prefix: s
     return df.drop(*[f"_lo_{c}" for c in cols], *[f"_hi_{c}" for c in cols])
 
 
-def _silhouette_values(x: np.ndarray, labels: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
-    """Silhouette of the points ``rows`` against all points ``x``."""
-    counts = np.bincount(labels, minlength=k).astype(float)
-    out = np.zeros(len(rows))
-    for s in range(0, len(rows), _BLOCK):
-        idx = rows[s:s + _BLOCK]
-        diff = x[idx, None, :] - x[None, :, :]
-        d = np.sqrt((diff * diff).sum(axis=2))
-        sums = np.zeros((len(idx), k))
-        for c in range(k):
-            sums[:, c] = d[:, labels == c].sum(axis=1)
-        own = labels[idx]
-        n_own = counts[own]
-        a = np.where(n_own > 1, sums[np.arange(len(idx)), own] / np.maximum(n_own - 1, 1), 0.0)
-        other = np.where(counts[None, :] > 0, sums / np.maximum(counts[None, :], 1), np.inf)
-        other[np.arange(len(idx)), own] = np.inf
-        b = other.min(axis=1)
-        m = np.maximum(a, b)
-        val = np.where((n_own > 1) & np.isfinite(b) & (m > 0), (b - a) / np.where(m > 0, m, 1), 0.0)
-        out[s:s + len(idx)] = val
-    return out
-
-
 def _distance_sums(features: list[str], ks: list[int]):
     """For two blocks and every labelling: each left point's summed distance to the right points of every cluster."""
     starts = np.cumsum([0, *ks])
@@ -99,32 +76,39 @@ def distinct_points(rows: DataFrame, features: list[str]) -> DataFrame:
             .withColumn("_point", F.monotonically_increasing_id()).checkpoint())
 
 
-def mean_silhouettes(points: DataFrame, features: list[str], ks: list[int],
-                     block_points: int = BLOCK_POINTS) -> list[float]:
-    """Exact mean silhouette (Euclidean) of a table's ``distinct_points`` under each of several labellings.
+def group_silhouettes(points: DataFrame, features: list[str], ks: list[int], block_points: int = BLOCK_POINTS) -> DataFrame:
+    """Exact mean silhouette (Euclidean) of each ``_group`` of ``distinct_points`` under each of several labellings.
 
     ``_labels`` holds a point's label in each, from 0 to k - 1.  Equal rows have
     equal silhouettes, so each combination is measured once and counts as often
-    as it occurs.  Every block of points meets every other in a task of its
-    own; neither the driver nor a task holds all of them.
+    as it occurs.  Every block of a group's points meets every other in a task of
+    its own; neither the driver nor a task holds all of them.  Returns
+    ``_group``, ``_try`` (place in ``ks``) and ``mean``.
     """
-    blocks = max(1, -(-points.count() // block_points))
-    sided = points.select("_point", "_labels", "_n", *features,
-                          F.pmod(F.xxhash64("_point"), F.lit(blocks)).alias("_block"),
-                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("_other"))
-    sums = (sided.groupBy("_block", "_other").cogroup(sided.groupBy("_other", "_block"))
+    blocks = points.groupBy("_group").agg(F.ceil(F.count(F.lit(1)) / block_points).alias("_blocks"))
+    sided = points.join(blocks, "_group").select(
+        "_group", "_point", "_labels", "_n", *features, F.pmod(F.xxhash64("_point"), F.col("_blocks")).alias("_block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_other"))
+    across = sided.select(*[F.col(c).alias(c) for c in sided.columns])
+    sums = (sided.groupBy("_group", "_block", "_other").cogroup(across.groupBy("_group", "_other", "_block"))
             .applyInPandas(_distance_sums(features, ks), "_point long, _try int, _to int, _sum double")
             .groupBy("_point", "_try", "_to").agg(F.sum("_sum").alias("_sum")))
-    labelled = points.select("_point", "_n", F.posexplode("_labels").alias("_try", "_label"))
-    sizes = labelled.groupBy("_try", F.col("_label").alias("_to")).agg(F.sum("_n").alias("_size"))  # one row a cluster
+    labelled = points.select("_group", "_point", "_n", F.posexplode("_labels").alias("_try", "_label"))
+    sizes = labelled.groupBy("_group", "_try", F.col("_label").alias("_to")).agg(F.sum("_n").alias("_size"))
     own = F.col("_to") == F.col("_label")
-    each = (sums.join(F.broadcast(sizes), ["_try", "_to"]).join(labelled, ["_point", "_try"])
-            .groupBy("_point", "_try", "_n").agg(
+    each = (sums.join(labelled, ["_point", "_try"]).join(sizes, ["_group", "_try", "_to"])
+            .groupBy("_group", "_point", "_try", "_n").agg(
                 F.max(F.when(own & (F.col("_size") > 1), F.col("_sum") / (F.col("_size") - 1))).alias("a"),
                 F.min(F.when(~own, F.col("_sum") / F.col("_size"))).alias("b")))
     value = F.when(F.col("a").isNull() | F.col("b").isNull(), 0.0).otherwise(
         F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0)))
-    means = each.groupBy("_try").agg((F.sum(value * F.col("_n")) / F.sum("_n")).alias("mean")).collect()
+    return each.groupBy("_group", "_try").agg((F.sum(value * F.col("_n")) / F.sum("_n")).alias("mean"))
+
+
+def mean_silhouettes(points: DataFrame, features: list[str], ks: list[int],
+                     block_points: int = BLOCK_POINTS) -> list[float]:
+    """``group_silhouettes`` of points that are one group."""
+    means = group_silhouettes(points.withColumn("_group", F.lit(0)), features, ks, block_points).collect()
     return [row["mean"] for row in sorted(means, key=lambda row: row["_try"])]
 
 
@@ -164,84 +148,95 @@ def general_clusters(rows: DataFrame, ks=GENERAL_K, seed: int = SEED) -> tuple[D
 # -------------------------------------------------- per-neighbourhood search
 
 
-def _kmeans_numpy(x: np.ndarray, k: int, seed: int, iters: int = 300) -> np.ndarray:
+def _nearest(x: np.ndarray, centres: np.ndarray, ks: list[int]) -> np.ndarray:
+    """For each point and k, the place of the nearest of the k centres; ``centres`` holds those of every k in turn."""
+    squares = sum((x[:, None, f] - centres[None, :, f]) ** 2 for f in range(x.shape[1]))
+    return np.stack([part.argmin(axis=1) for part in np.split(squares, np.cumsum(ks)[:-1], axis=1)], axis=1)
+
+
+def _start_centres(x: np.ndarray, n: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """k-means of points that occur ``n`` times each: far-apart starts, then steps until no point changes its cluster."""
     rng = np.random.default_rng(seed)
-    n = len(x)
-    centres = [x[rng.integers(n)]]
-    for _ in range(1, k):
-        d2 = np.min(((x[:, None, :] - np.array(centres)[None, :, :]) ** 2).sum(axis=2), axis=1)
-        total = d2.sum()
-        centres.append(x[rng.choice(n, p=d2 / total)] if total > 0 else x[rng.integers(n)])
-    c = np.array(centres, dtype=float)
-    labels = np.zeros(n, dtype=np.int64)
-    for it in range(iters):
-        d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-        new = d2.argmin(axis=1)
-        if it > 0 and np.array_equal(new, labels):
-            break
-        labels = new
-        for j in range(k):
-            if np.any(labels == j):
-                c[j] = x[labels == j].mean(axis=0)
-    return labels
-
-
-def _group_search(pdf: pd.DataFrame, features: list[str], ks: list[int], seed: int) -> pd.DataFrame:
-    out = pd.DataFrame({"id": pdf["id"], "bairro": pdf["bairro"]})
-    out["neighborhood_cluster"], out["k"], out["silhouette"] = None, None, None
-    bairro = pdf["bairro"].iloc[0]
-    n = len(pdf)
-    if bairro is None or bairro == UNLABELLED_BAIRRO or n <= 2:
-        return out
-    x = pdf[features].to_numpy(dtype=float)
-    lo, hi = x.min(axis=0), x.max(axis=0)
-    span = np.where(hi > lo, hi - lo, 1.0)
-    x = np.where(hi > lo, (x - lo) / span, 0.0)
-    best = None
-    for k in ks:
-        if k >= n:
-            break
-        labels = _kmeans_numpy(x, k, seed)
-        k_eff = int(labels.max()) + 1
-        sil = float(_silhouette_values(x, labels, np.arange(n), k_eff).mean())
-        if best is None or sil > best[1]:
-            best = (k, sil, labels)
-    if best is not None:
-        out["neighborhood_cluster"] = best[2]
-        out["k"] = best[0]
-        out["silhouette"] = best[1]
-    return out
-
-
-NEIGHBORHOOD_SCHEMA = "id string, bairro string, neighborhood_cluster int, k int, silhouette double"
-# Neighbourhoods above this many rows are clustered with the distributed
-# search (Spark ML k-means, partitioned silhouette) instead of one pandas
-# group, so no task holds a neighbourhood that grows with the data.
-MAX_GROUP_ROWS = 50000
-
-
-def neighborhood_clusters(rows: DataFrame, ks=NEIGHBORHOOD_K, seed: int = SEED,
-                          max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Per raw bairro, best-silhouette clusters of the within-group scaled
-    features; small groups, null bairros and the 'not found' bairro stay
-    unlabelled."""
-    ks = list(ks)
-    feats = CLUSTER_FEATURES
-
-    def search(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("id").reset_index(drop=True)
-        res = _group_search(pdf, feats, ks, seed)
-        return res.astype({"neighborhood_cluster": "Int32", "k": "Int32", "silhouette": "float64"})
-
-    sel = rows.select("id", "bairro", *[F.col(c).cast("double") for c in feats])
-    sizes = sel.groupBy("bairro").agg(F.count(F.lit(1)).alias("_n"))
-    big = [r["bairro"] for r in sizes.where(
-        (F.col("_n") > max_group_rows) & F.col("bairro").isNotNull() & (F.col("bairro") != UNLABELLED_BAIRRO)
-    ).select("bairro").collect()]
-    small = sel.where(F.col("bairro").isNull() | ~F.col("bairro").isin(big)) if big else sel
-    out = small.groupBy("bairro").applyInPandas(search, NEIGHBORHOOD_SCHEMA)
-    for b in big:
-        labelled, _ = general_clusters(sel.where(F.col("bairro") == b), ks, seed)
-        out = out.unionByName(labelled.select(
-            "id", "bairro", F.col("general_cluster").alias("neighborhood_cluster"), "k", "silhouette"))
-    return out
+    centres = x[[rng.choice(len(x), p=n / n.sum())]]
+    while len(centres) < k:
+        apart = n * ((x[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+        centres = np.vstack([centres, x[rng.choice(len(x), p=apart / apart.sum()) if apart.sum() > 0 else 0]])
+    labels = None
+    while labels is None or (labels != (now := _nearest(x, centres, [k])[:, 0])).any():
+        labels = _nearest(x, centres, [k])[:, 0] if labels is None else now
+        for j in np.unique(labels):
+            centres[j] = np.average(x[labels == j], axis=0, weights=n[labels == j])
+    return centres
+
+
+def _fit_groups(points: DataFrame, features: list[str], ks: list[int], seed: int, start_points: int) -> dict[int, np.ndarray]:
+    """Centres of every ``_group`` for every k: ``sum(ks)`` rows a group, each the mean of the points nearest to it."""
+    def start(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(features)
+        x, n = rows[features].to_numpy(dtype=float), rows["_n"].to_numpy(dtype=float)
+        return pd.DataFrame({"_group": rows["_group"].iloc[:1], "centres": [np.vstack([_start_centres(x, n, k, seed) for k in ks]).tobytes()]})
+
+    share = points.groupBy("_group").agg((F.lit(start_points) / F.count(F.lit(1))).alias("_share"))
+    drawn = points.join(share, "_group").where(F.pmod(F.xxhash64(*features), F.lit(1_000_000)) < 1_000_000 * F.col("_share"))
+    found = drawn.select("_group", "_n", *features).groupBy("_group").applyInPandas(start, "_group long, centres binary").collect()
+    centres = {r["_group"]: np.frombuffer(r["centres"]).reshape(-1, len(features)).copy() for r in found}
+    offsets = np.cumsum([0, *ks])[:-1]
+
+    def sums_near(centres: dict[int, np.ndarray]):
+        def add_up(batches):
+            for batch in batches:
+                for group, rows in batch.groupby("_group"):
+                    x, n = rows[features].to_numpy(dtype=float), rows["_n"].to_numpy(dtype=float)
+                    at = (_nearest(x, centres[group], ks) + offsets).ravel()
+                    parts = [np.bincount(at, np.repeat(v, len(ks)), sum(ks)) for v in (n, *(x * n[:, None]).T)]
+                    yield pd.DataFrame({"_group": group, "_at": np.arange(sum(ks)), **dict(zip(["_n", *features], parts))})
+        return add_up
+
+    schema = "_group long, _at int, _n double, " + ", ".join(f"{f} double" for f in features)
+    moved = 1.0
+    while moved > 1e-12:
+        sums = points.select("_group", "_n", *features).mapInPandas(sums_near(centres), schema).groupBy("_group", "_at").agg(
+            *[F.sum(c).alias(c) for c in ["_n", *features]]).where("_n > 0").collect()
+        moved = 0.0
+        for r in sums:
+            mean = np.array([r[f] for f in features]) / r["_n"]
+            moved = max(moved, np.abs(centres[r["_group"]][r["_at"]] - mean).max())
+            centres[r["_group"]][r["_at"]] = mean
+    return centres
+
+
+def neighborhood_clusters(rows: DataFrame, ks=NEIGHBORHOOD_K, seed: int = SEED, start_points: int = START_POINTS,
+                          block_points: int = BLOCK_POINTS) -> DataFrame:
+    """Best-silhouette clusters within each raw bairro, of features scaled within it.
+
+    The search starts from the clusters of about ``start_points`` distinct
+    points of each bairro and goes on over all of them until no centre moves.
+    The driver holds the centres, whose number grows with the bairros, not
+    with the rows.  Bairros of up to two rows, null and the 'not found' bairro
+    stay unlabelled.
+    """
+    ks, feats = list(ks), [f"s_{c}" for c in CLUSTER_FEATURES]
+    sel = rows.select("id", "bairro", *[F.col(c).cast("double").alias(c) for c in CLUSTER_FEATURES])
+    bounds = [f(c).alias(f"_{name}_{c}") for c in CLUSTER_FEATURES for name, f in (("lo", F.min), ("hi", F.max))]
+    groups = (sel.where(F.col("bairro") != UNLABELLED_BAIRRO).groupBy("bairro").agg(F.count(F.lit(1)).alias("_rows"), *bounds)
+              .where("_rows > 2").withColumn("_group", F.monotonically_increasing_id()).checkpoint())
+    scaled = sel.join(groups, "bairro", "left").select("id", "bairro", "_group", "_rows", *[
+        F.coalesce(F.try_divide(F.col(c) - F.col(f"_lo_{c}"), F.col(f"_hi_{c}") - F.col(f"_lo_{c}")), F.lit(0.0)).alias(f"s_{c}")
+        for c in CLUSTER_FEATURES]).checkpoint()
+    points = distinct_points(scaled.where("_group IS NOT NULL"), ["_group", "_rows", *feats])
+    centres = _fit_groups(points, feats, ks, seed, start_points)
+
+    def label(batches):
+        for batch in batches:
+            for group, own in batch.groupby("_group"):
+                yield own.assign(_labels=_nearest(own[feats].to_numpy(dtype=float), centres[group], ks).tolist())
+
+    labelled = points.mapInPandas(label, f"{points.schema.toDDL()}, _labels array<int>").checkpoint()
+    # More clusters than distinct points are no other clusters.
+    most = labelled.groupBy("_group").agg(F.greatest(F.lit(2), F.least(F.max("_rows") - 1, F.count(F.lit(1)))).alias("_most"))
+    tried = group_silhouettes(labelled, feats, ks, block_points).withColumn("k", F.get(F.lit(ks), F.col("_try")).cast("int"))
+    best = tried.join(most, "_group").where("k <= _most").groupBy("_group").agg(
+        F.max_by(F.struct("_try", "k", "mean"), F.struct("mean", -F.col("k"))).alias("best")).checkpoint()
+    found = labelled.join(best, "_group").select("_group", *feats, F.get("_labels", F.col("best._try")).alias("neighborhood_cluster"),
+                                                 "best.k", F.col("best.mean").alias("silhouette"))
+    return scaled.join(found, ["_group", *feats], "left").select("id", "bairro", "neighborhood_cluster", "k", "silhouette")
