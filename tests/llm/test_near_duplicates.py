@@ -125,3 +125,25 @@ def test_vector_links_match_all_pairs(spark, shard_rows):
 def test_vectors_without_rows(spark):
     empty = spark.createDataFrame([], "vec_id long, label int, embedding array<float>")
     assert vector_dedup.near_duplicates(empty).count() == 0
+
+
+def test_search_widens_though_no_audited_vector_has_a_link():
+    """A graph that finds only the vector itself with narrow beams, and links between vectors that aren't audited."""
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(1500, 16))
+    audited = set(np.linspace(0, 1499, vector_dedup.AUDITED).astype(int))
+    loose = [i for i in range(1500) if i not in audited]
+    for a, b in zip(loose[:40:2], loose[1:40:2]):
+        vectors[b] = vectors[a] * 1.5
+
+    class Poor(vector_dedup.Graph):
+        def search(self, queries, width):
+            found, near = super().search(queries, width)
+            return (found, near) if width > 2 * vector_dedup.BEAM else (found[:, :1], near[:, :1])
+
+    units = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    links = vector_dedup.find_links(vectors, Poor(units), vectors, 0.98, same=True)
+    np.fill_diagonal(links, False)
+    want = units.astype(float) @ units.T.astype(float) >= 0.98
+    np.fill_diagonal(want, False)
+    assert want.sum() >= 40 and (links == want).all()

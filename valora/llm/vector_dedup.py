@@ -18,6 +18,8 @@ DEGREE = 12
 BATCH, AHEAD = 512, 4
 #: First beam width, queries that are audited, and the share of their true links that must be found.
 BEAM, AUDITED, LEAST_RECALL = 24, 512, 0.99
+#: Share of the audited vectors whose nearest other one a search must find; it lies farther off than links do.
+LEAST_NEAREST = 0.9
 
 
 class Graph:
@@ -131,19 +133,25 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def find_links(asking: np.ndarray, graph: Graph, vectors: np.ndarray, threshold: float) -> np.ndarray:
+def find_links(asking: np.ndarray, graph: Graph, vectors: np.ndarray, threshold: float, same: bool = False) -> np.ndarray:
     """Matrix of links from ``asking`` vectors to the graph's, with cosines checked in double precision.
 
     The beam is doubled until an audited part of the queries finds nearly all
-    links that a full comparison finds.  Queries whose beam holds nothing but
+    links that a full comparison finds, and most of their nearest vectors,
+    linked or not, so that an audit also tells something where links are few.
+    If both sides are the ``same``, a vector itself counts as neither.  Queries whose beam holds nothing but
     links lie in crowds wider than the beam: they are compared with all
     vectors that such queries reached.
     """
     queries, loose = _unit(asking).astype(np.float32), np.float32(threshold - 1e-5)
     audited = np.unique(np.linspace(0, len(asking) - 1, AUDITED).astype(int))
-    truth = _unit(asking[audited]) @ _unit(vectors).T >= threshold
+    cosines = _unit(asking[audited]) @ _unit(vectors).T
+    if same:
+        cosines[np.arange(len(audited)), audited] = -np.inf
+    truth, nearest = cosines >= threshold, cosines.argmax(axis=1)
     width = BEAM
     while True:
+        near_found = np.zeros(len(audited), bool)
         links = np.zeros((len(asking), len(vectors)), bool)
         crowded = np.zeros(len(asking), bool)
         for at in range(0, len(asking), BATCH):
@@ -151,6 +159,8 @@ def find_links(asking: np.ndarray, graph: Graph, vectors: np.ndarray, threshold:
             row, column = np.nonzero(near >= loose)
             links[at + row, found[row, column]] = True
             crowded[at:at + BATCH] = (near >= loose).all(axis=1)
+            here = np.flatnonzero((audited >= at) & (audited < at + BATCH))
+            near_found[here] = (found[audited[here] - at] == nearest[here, None]).any(axis=1)
         reached = np.flatnonzero(links[crowded].any(axis=0))
         for part in np.array_split(np.flatnonzero(crowded), 1 + crowded.sum() // BATCH):
             links[np.ix_(part, reached)] |= queries[part] @ graph.units[reached].T >= loose
@@ -160,7 +170,9 @@ def find_links(asking: np.ndarray, graph: Graph, vectors: np.ndarray, threshold:
             a, b = asking[i], vectors[j]
             cosine = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
             links[i, j] = cosine >= threshold
-        if (links[audited] & truth).sum() >= LEAST_RECALL * truth.sum() or width >= len(vectors):
+        near_found |= links[audited, nearest]
+        if width >= len(vectors) or ((links[audited] & truth).sum() >= LEAST_RECALL * truth.sum()
+                                     and near_found.mean() >= LEAST_NEAREST):
             return links
         width *= 2
 
@@ -203,7 +215,7 @@ def _meet(threshold: float):
     def meet(shards: pd.DataFrame) -> pd.DataFrame:
         """Links between two shards, or within one: each vector's number of them and the lowest node it reaches."""
         first, last = _open(shards.iloc[0]), _open(shards.iloc[-1])
-        links = find_links(first[2], last[3], last[2], threshold)
+        links = find_links(first[2], last[3], last[2], threshold, same=len(shards) == 1)
         links |= find_links(last[2], first[3], first[2], threshold).T if len(shards) > 1 else links.T
         if len(shards) == 1:
             np.fill_diagonal(links, False)
