@@ -5,8 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from valora.plans import registry
-from valora.sources.tables import read_table
-from valora.streaming import history_stream, register_stream
+from valora.sources.tables import read_table, table_path
+from valora.streaming import history_stream, price_alerts, register_stream
 
 
 def _same(a, b):
@@ -18,6 +18,17 @@ def test_register_stream_equals_batch_upsert(spark, sf001):
                  registry.upsert_listing_register(spark, sf001))
 
 
+def test_streams_read_tables_of_several_files(spark, sf001, tmp_path):
+    """A table may be a folder of files as well as one file."""
+    base = str(tmp_path)
+    for name in ("listing_register", "listing_updates", "listing_history"):
+        read_table(spark, sf001, name).repartition(3).write.parquet(table_path(base, name))
+    for job in (price_alerts.price_drop_alerts, history_stream.stream_listing_history_append,
+                register_stream.stream_listing_register_upsert):
+        found = job(spark, base)
+        assert found.count() > 0 and _same(found, job(spark, sf001))
+
+
 def test_register_stream_survives_restart(spark, sf001, tmp_path):
     landing = str(tmp_path / "landing")
     updates = read_table(spark, sf001, "listing_updates")

@@ -14,17 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valora.session import fresh_path
-from valora.sources.tables import SCHEMAS
+from valora.sources.tables import SCHEMAS, stream_path
 
 LATENESS = "91 days"
 KEY = ["id", "source", "datahora", "preco"]
 
 
-def run_stream(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, glob: str | None = None,
-               files_per_trigger: int | None = None) -> None:
+def run_stream(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
     reader = spark.readStream.schema(SCHEMAS["listing_history"])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     rows = reader.parquet(source_dir).where("datahora IS NOT NULL")
@@ -42,5 +39,5 @@ def stream_listing_history_append(spark: SparkSession, base: str) -> DataFrame:
     """The history as appended by the stream: one row per distinct observation."""
     root = fresh_path(spark, "history-stream")
     sink, ckpt = f"{root}/history", f"{root}/_checkpoint"
-    run_stream(spark, base, sink, ckpt, glob="listing_history.parquet")
+    run_stream(spark, stream_path(base, "listing_history"), sink, ckpt)
     return spark.read.schema(SCHEMAS["listing_history"]).parquet(sink)

@@ -17,7 +17,7 @@ from valora.operators import market
 from valora.plans import inputs
 from valora.plans.sql_common import KB_CLEAN, KB_FIRST, NEIGHBORHOOD_STATS, with_ctes
 from valora.session import fresh_path
-from valora.sources.tables import SCHEMAS
+from valora.sources.tables import SCHEMAS, stream_path
 
 KEY = ["source", "id"]
 #: Standard deviations below the neighbourhood's mean price per m² from which a price is clearly cheap.
@@ -75,11 +75,9 @@ def start(references: DataFrame, root: str) -> None:
     references.write.parquet(f"{root}/references")
 
 
-def run_stream(spark: SparkSession, source_dir: str, root: str, glob: str | None = None, files_per_trigger: int | None = None) -> None:
+def run_stream(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int | None = None) -> None:
     """Takes in every stored price file available now that earlier runs on ``root`` haven't."""
     reader = spark.readStream.schema(SCHEMAS["listing_history"])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     query = (reader.parquet(source_dir).writeStream.foreachBatch(lambda batch, epoch: take_in(batch, epoch, root))
@@ -98,7 +96,7 @@ def price_drop_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alerts after the whole price history has come in as a stream."""
     root = fresh_path(spark, "price-alerts")
     start(reference_prices(inputs.kb_clean(spark, base)), root)
-    run_stream(spark, base, root, glob="listing_history.parquet")
+    run_stream(spark, stream_path(base, "listing_history"), root)
     return read_alerts(spark, root)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from valora.operators import registry
 from valora.operators.keep import keep_last
 from valora.session import fresh_path
-from valora.sources.tables import REGISTER_COLUMNS, SCHEMAS
+from valora.sources.tables import REGISTER_COLUMNS, SCHEMAS, stream_path
 
 
 def _merge(rows: DataFrame) -> DataFrame:
@@ -50,11 +50,9 @@ def compact(spark: SparkSession, state: str, new_state: str) -> None:
 
 
 def run_stream(spark: SparkSession, source_dir: str, state: str, checkpoint: str, quarantine: str,
-               glob: str | None = None, files_per_trigger: int | None = None) -> None:
+               files_per_trigger: int | None = None) -> None:
     """Consume every staged file available now (``availableNow`` trigger)."""
     reader = spark.readStream.schema(SCHEMAS["listing_updates"])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(source_dir)
@@ -76,5 +74,5 @@ def stream_listing_register_upsert(spark: SparkSession, base: str) -> DataFrame:
     state, ckpt, quarantine = f"{root}/state", f"{root}/_checkpoint", f"{root}/quarantine"
     init_state(spark.read.schema(SCHEMAS["listing_register"]).parquet(f"{base.rstrip('/')}/listing_register.parquet"),
                state)
-    run_stream(spark, base, state, ckpt, quarantine, glob="listing_updates.parquet")
+    run_stream(spark, stream_path(base, "listing_updates"), state, ckpt, quarantine)
     return read_register(spark, state)
