@@ -160,3 +160,8 @@ def test_silhouette_of_repeated_rows_equals_a_direct_calculation(spark):
     for block_points in (10, 4096):
         found = clusters.mean_silhouettes(points, ["a", "b"], [3, 1], block_points)
         assert np.allclose(found, [np.mean(direct), 0], atol=1e-9)
+
+
+def test_statistics_of_forest_nodes_leave_room_on_an_executor():
+    """Four tasks side by side hold them at once, on an executor with a heap of a few GB."""
+    assert 4 * model.forest(pricing.DEFAULT_SETTINGS).getMaxMemoryInMB() <= 1024
