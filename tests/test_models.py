@@ -165,3 +165,8 @@ def test_silhouette_of_repeated_rows_equals_a_direct_calculation(spark):
 def test_statistics_of_forest_nodes_leave_room_on_an_executor():
     """Four tasks side by side hold them at once, on an executor with a heap of a few GB."""
     assert 4 * model.forest(pricing.DEFAULT_SETTINGS).getMaxMemoryInMB() <= 1024
+
+
+def test_forest_rows_remember_their_nodes():
+    """Otherwise every task of every pass holds a copy of all trees grown so far."""
+    assert model.forest(pricing.DEFAULT_SETTINGS).getCacheNodeIds()
