@@ -1,6 +1,7 @@
 """Invariants of the learned steps: geo clusters, split, clusters, price model."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,3 +171,12 @@ def test_statistics_of_forest_nodes_leave_room_on_an_executor():
 def test_forest_rows_remember_their_nodes():
     """Otherwise every task of every pass holds a copy of all trees grown so far."""
     assert model.forest(pricing.DEFAULT_SETTINGS).getCacheNodeIds()
+
+
+def test_distance_sums_take_one_row_a_point():
+    """However many clusters are tried, so that what is shuffled grows with the points alone."""
+    left = pd.DataFrame({"_point": [7, 8], "a": [0.0, 3.0]})
+    right = pd.DataFrame({"_labels": [[0, 0], [1, 0], [1, 2]], "_n": [2, 1, 1], "a": [1.0, 3.0, 5.0]})
+    found = clusters._distance_sums(["a"], [2, 3])(left, right)
+    assert found["_point"].tolist() == [7, 8]
+    assert np.allclose(np.stack(found["_sums"]), [[2, 8, 5, 0, 5], [4, 2, 4, 0, 2]])

@@ -7,12 +7,18 @@ and every k at once; a step is one pass over the points and one aggregation.
 Both take the k whose labels have the best exact silhouette.  That needs every
 point's mean distance to every cluster: distinct points are dealt into blocks,
 each two blocks of a group meet in a task, and no pair is ever a row.
+
+The points are few bytes with much work, so they are dealt to a set number of
+partitions; by their size alone they would all fall into one task.
 """
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -28,9 +34,11 @@ GENERAL_K = range(2, 30)
 NEIGHBORHOOD_K = range(2, 15)
 SEED = 32
 UNLABELLED_BAIRRO = "não encontrado"
-_BLOCK = 1024
-# Distinct points of a block, about; a task compares two blocks.
-BLOCK_POINTS = 4096
+# Distances that a task holds at once.
+_HELD = 2_000_000
+# Distinct points of a block, about; a task compares it with a block of WIDER times as many.
+BLOCK_POINTS = 2048
+WIDER = 8
 # Distinct points of a neighbourhood from which its search starts, about.
 START_POINTS = 2000
 
@@ -48,28 +56,49 @@ def minmax_scaled(rows: DataFrame, cols: list[str] = CLUSTER_FEATURES, prefix: s
     return df.drop(*[f"_lo_{c}" for c in cols], *[f"_hi_{c}" for c in cols])
 
 
+def _partitions(df: DataFrame) -> int:
+    """Partitions for much work on few bytes: some for every core."""
+    return 3 * df.sparkSession.sparkContext.defaultParallelism
+
+
 def _distance_sums(features: list[str], ks: list[int]):
-    """For two blocks and every labelling: each left point's summed distance to the right points of every cluster."""
+    """For two blocks: each left point's summed distance to the right points of every cluster of every labelling."""
     starts = np.cumsum([0, *ks])
-    names = pd.DataFrame({"_try": np.repeat(np.arange(len(ks)), ks), "_to": np.concatenate([np.arange(k) for k in ks])})
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         x, y = (side[features].to_numpy(dtype=float) for side in (left, right))
-        labels = np.array(right["_labels"].tolist(), dtype=int).reshape(len(right), len(ks))
         weights = np.zeros((len(right), starts[-1]))
-        for i, start in enumerate(starts[:-1]):
-            weights[np.arange(len(right)), start + labels[:, i]] = right["_n"]
-        sums = np.zeros((len(left), starts[-1]))
-        for s in range(0, len(left), _BLOCK):
-            squares = sum((x[s:s + _BLOCK, None, f] - y[None, :, f]) ** 2 for f in range(len(features)))
-            sums[s:s + _BLOCK] = np.sqrt(squares) @ weights
-        return pd.DataFrame({"_point": np.repeat(left["_point"].to_numpy(), starts[-1]),
-                             "_try": np.tile(names["_try"], len(left)), "_to": np.tile(names["_to"], len(left)),
-                             "_sum": sums.ravel()})
+        if len(right):
+            weights[np.arange(len(right))[:, None], np.stack(right["_labels"]) + starts[:-1]] = right["_n"].to_numpy()[:, None]
+        sums, step = [], 1 + _HELD // (1 + len(right))
+        for s in range(0, len(left), step):
+            squares = sum((x[s:s + step, None, f] - y[None, :, f]) ** 2 for f in range(len(features)))
+            sums.extend(np.sqrt(squares) @ weights)
+        return pd.DataFrame({"_point": left["_point"], "_sums": sums})
 
     return compare
 
 
+def _silhouettes(ks: list[int]):
+    """Silhouette of each point under every labelling, from its distance sums and the clusters' sizes."""
+    starts = np.cumsum([0, *ks])
+
+    @F.pandas_udf("array<double>")
+    def silhouettes(sums: pd.Series, labels: pd.Series, sizes: pd.Series) -> pd.Series:
+        sums, labels, sizes = (np.stack(c) if len(c) else np.zeros((0, starts[-1])) for c in (sums, labels, sizes))
+        values, row = np.zeros((len(sums), len(ks))), np.arange(len(sums))
+        for i, (start, stop) in enumerate(zip(starts, starts[1:])):
+            own, size, total = labels[:, i].astype(int), sizes[:, start:stop], sums[:, start:stop]
+            others = np.where(size > 0, total / np.maximum(size, 1), np.inf)
+            others[row, own] = np.inf
+            a, b = total[row, own] / np.maximum(size[row, own] - 1, 1), others.min(axis=1)
+            known = (size[row, own] > 1) & np.isfinite(b) & (np.maximum(a, b) > 0)
+            values[known, i] = (b[known] - a[known]) / np.maximum(a, b)[known]
+        return pd.Series(list(values))
+
+    return silhouettes
+
+
 def distinct_points(rows: DataFrame, features: list[str]) -> DataFrame:
     """Each combination of feature values once, with its number of rows ``_n`` and an id ``_point``."""
     return (rows.groupBy(*features).agg(F.count(F.lit(1)).alias("_n"))
@@ -85,24 +114,33 @@ def group_silhouettes(points: DataFrame, features: list[str], ks: list[int], blo
     its own; neither the driver nor a task holds all of them.  Returns
     ``_group``, ``_try`` (place in ``ks``) and ``mean``.
     """
-    blocks = points.groupBy("_group").agg(F.ceil(F.count(F.lit(1)) / block_points).alias("_blocks"))
-    sided = points.join(blocks, "_group").select(
-        "_group", "_point", "_labels", "_n", *features, F.pmod(F.xxhash64("_point"), F.col("_blocks")).alias("_block"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_other"))
-    across = sided.select(*[F.col(c).alias(c) for c in sided.columns])
-    sums = (sided.groupBy("_group", "_block", "_other").cogroup(across.groupBy("_group", "_other", "_block"))
-            .applyInPandas(_distance_sums(features, ks), "_point long, _try int, _to int, _sum double")
-            .groupBy("_point", "_try", "_to").agg(F.sum("_sum").alias("_sum")))
-    labelled = points.select("_group", "_point", "_n", F.posexplode("_labels").alias("_try", "_label"))
-    sizes = labelled.groupBy("_group", "_try", F.col("_label").alias("_to")).agg(F.sum("_n").alias("_size"))
-    own = F.col("_to") == F.col("_label")
-    each = (sums.join(labelled, ["_point", "_try"]).join(sizes, ["_group", "_try", "_to"])
-            .groupBy("_group", "_point", "_try", "_n").agg(
-                F.max(F.when(own & (F.col("_size") > 1), F.col("_sum") / (F.col("_size") - 1))).alias("a"),
-                F.min(F.when(~own, F.col("_sum") / F.col("_size"))).alias("b")))
-    value = F.when(F.col("a").isNull() | F.col("b").isNull(), 0.0).otherwise(
-        F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0)))
-    return each.groupBy("_group", "_try").agg((F.sum(value * F.col("_n")) / F.sum("_n")).alias("mean"))
+    keys, total = ["_group", "_block", "_other"], sum(ks)
+    count = F.count(F.lit(1))
+    blocks = points.groupBy("_group").agg(F.ceil(count / block_points).alias("_blocks"),
+                                          F.ceil(count / (WIDER * block_points)).alias("_others"))
+    dealt = points.join(F.broadcast(blocks), "_group")
+
+    def side(own: str, owns: str, other: str, others: str, *columns: str) -> DataFrame:
+        """Every point in its own block, once for each block of the other side."""
+        return dealt.select(*[F.col(c).alias(c) for c in ("_group", *columns, *features)], F.pmod(F.xxhash64("_point"), F.col(owns)).alias(own),
+                            F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1)).alias(other)).repartition(
+                                _partitions(points), *keys)
+
+    left, right = side("_block", "_blocks", "_other", "_others", "_point"), side("_other", "_others", "_block", "_blocks", "_labels", "_n")
+    parts = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
+        _distance_sums(features, ks), "_point long, _sums array<double>")
+    sums = parts.groupBy("_point").agg(F.collect_list("_sums").alias("_parts")).select("_point", F.aggregate(
+        F.slice("_parts", 2, F.size("_parts")), F.get("_parts", F.lit(0)),
+        lambda x, y: F.zip_with(x, y, lambda a, b: a + b)).alias("_sums"))
+    starts = F.array(*[F.lit(int(start)) for start in np.cumsum([0, *ks])])
+    sizes = (points.select("_group", "_n", F.posexplode("_labels").alias("_try", "_label"))
+             .groupBy("_group", (F.get(starts, F.col("_try")) + F.col("_label")).alias("_at")).agg(F.sum("_n").alias("_size"))
+             .groupBy("_group").agg(F.map_from_entries(F.collect_list(F.struct("_at", "_size"))).alias("_size"))
+             .select("_group", F.transform(F.sequence(F.lit(0), F.lit(total - 1)), lambda at: F.coalesce(
+                 F.try_element_at("_size", at), F.lit(0))).alias("_sizes")))
+    each = sums.join(points, "_point").join(sizes, "_group").select(
+        "_group", "_n", F.posexplode(_silhouettes(ks)("_sums", "_labels", "_sizes")).alias("_try", "_value"))
+    return each.groupBy("_group", "_try").agg((F.sum(F.col("_value") * F.col("_n")) / F.sum("_n")).alias("mean"))
 
 
 def mean_silhouettes(points: DataFrame, features: list[str], ks: list[int],
@@ -118,6 +156,7 @@ def general_clusters(rows: DataFrame, ks=GENERAL_K, seed: int = SEED) -> tuple[D
     Returns (rows with general_cluster, k, silhouette) and the history of
     silhouettes for every k tried.  k stops before reaching the row count.
     """
+    spark = rows.sparkSession
     scaled = minmax_scaled(rows).checkpoint()
     feats = [f"s_{c}" for c in CLUSTER_FEATURES]
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
@@ -125,8 +164,13 @@ def general_clusters(rows: DataFrame, ks=GENERAL_K, seed: int = SEED) -> tuple[D
     n = scaled.count()
     ks = [k for k in ks if k < n]
     # A tolerance this small stops only when no point changes its cluster any more.
-    models = [KMeans(k=k, seed=seed, maxIter=1000, tol=1e-9, weightCol="_n", featuresCol="features",
-                     predictionCol=f"_label_{k}").fit(points) for k in ks]
+    def fit(k: int):
+        return KMeans(k=k, seed=seed, maxIter=1000, tol=1e-9, weightCol="_n", featuresCol="features",
+                      predictionCol=f"_label_{k}").fit(points)
+
+    # Steps are many and short: the searches run side by side, the longest first.
+    with ThreadPool(min(len(ks), spark.sparkContext.defaultParallelism) or 1) as pool:
+        models = pool.map(inheritable_thread_target(spark)(fit), ks[::-1], chunksize=1)[::-1]
     labelled = points
     for model in models:
         labelled = model.transform(labelled)
@@ -178,14 +222,14 @@ def _fit_groups(points: DataFrame, features: list[str], ks: list[int], seed: int
 
     share = points.groupBy("_group").agg((F.lit(start_points) / F.count(F.lit(1))).alias("_share"))
     drawn = points.join(share, "_group").where(F.pmod(F.xxhash64(*features), F.lit(1_000_000)) < 1_000_000 * F.col("_share"))
-    found = drawn.select("_group", "_n", *features).groupBy("_group").applyInPandas(start, "_group long, centres binary").collect()
+    found = drawn.select("_group", "_n", *features).repartition(_partitions(points), "_group").groupBy("_group").applyInPandas(start, "_group long, centres binary").collect()
     centres = {r["_group"]: np.frombuffer(r["centres"]).reshape(-1, len(features)).copy() for r in found}
     offsets = np.cumsum([0, *ks])[:-1]
 
     def sums_near(centres: dict[int, np.ndarray]):
         def add_up(batches):
             for batch in batches:
-                for group, rows in batch.groupby("_group"):
+                for group, rows in batch[batch["_group"].isin(centres)].groupby("_group"):
                     x, n = rows[features].to_numpy(dtype=float), rows["_n"].to_numpy(dtype=float)
                     at = (_nearest(x, centres[group], ks) + offsets).ravel()
                     parts = [np.bincount(at, np.repeat(v, len(ks)), sum(ks)) for v in (n, *(x * n[:, None]).T)]
@@ -193,15 +237,17 @@ def _fit_groups(points: DataFrame, features: list[str], ks: list[int], seed: int
         return add_up
 
     schema = "_group long, _at int, _n double, " + ", ".join(f"{f} double" for f in features)
-    moved = 1.0
-    while moved > 1e-12:
-        sums = points.select("_group", "_n", *features).mapInPandas(sums_near(centres), schema).groupBy("_group", "_at").agg(
-            *[F.sum(c).alias(c) for c in ["_n", *features]]).where("_n > 0").collect()
-        moved = 0.0
-        for r in sums:
-            mean = np.array([r[f] for f in features]) / r["_n"]
-            moved = max(moved, np.abs(centres[r["_group"]][r["_at"]] - mean).max())
-            centres[r["_group"]][r["_at"]] = mean
+    # Groups whose centres stay where they are have arrived and take no further steps.
+    moving = dict(centres)
+    while moving:
+        sums = points.select("_group", "_n", *features).mapInPandas(sums_near(moving), schema).groupBy("_group", "_at").agg(
+            *[F.sum(c).alias(c) for c in ["_n", *features]]).where("_n > 0").toArrow().to_pandas()
+        moving = {}
+        for group, own in sums.groupby("_group"):
+            at, means = own["_at"].to_numpy(), own[features].to_numpy() / own[["_n"]].to_numpy()
+            if np.abs(centres[group][at] - means).max() > 1e-12:
+                moving[group] = centres[group]
+            centres[group][at] = means
     return centres
 
 
@@ -224,6 +270,7 @@ def neighborhood_clusters(rows: DataFrame, ks=NEIGHBORHOOD_K, seed: int = SEED,
         F.coalesce(F.try_divide(F.col(c) - F.col(f"_lo_{c}"), F.col(f"_hi_{c}") - F.col(f"_lo_{c}")), F.lit(0.0)).alias(f"s_{c}")
         for c in CLUSTER_FEATURES]).checkpoint()
     points = distinct_points(scaled.where("_group IS NOT NULL"), ["_group", "_rows", *feats])
+    points = points.repartition(_partitions(points), "_point").checkpoint()
     centres = _fit_groups(points, feats, ks, seed, start_points)
 
     def label(batches):
