@@ -168,6 +168,11 @@ def test_statistics_of_forest_nodes_leave_room_on_an_executor():
     assert 4 * model.forest(pricing.DEFAULT_SETTINGS).getMaxMemoryInMB() <= 1024
 
 
+def test_statistics_of_forest_nodes_fit_a_small_heap_several_times():
+    # Four tasks on a heap of 1.8 GB, which also holds the rows and the shuffled copies.
+    assert 8 * 4 * model.forest(pricing.DEFAULT_SETTINGS).getMaxMemoryInMB() <= 1800
+
+
 def test_forest_rows_remember_their_nodes():
     """Otherwise every task of every pass holds a copy of all trees grown so far."""
     assert model.forest(pricing.DEFAULT_SETTINGS).getCacheNodeIds()
