@@ -178,6 +178,13 @@ def test_forest_rows_remember_their_nodes():
     assert model.forest(pricing.DEFAULT_SETTINGS).getCacheNodeIds()
 
 
+def test_points_of_a_neighbourhood_stay_together_during_the_search(spark):
+    points = spark.range(4000).selectExpr("id AS _point", "id % 40 AS _group")
+    dealt = clusters._dealt_by_group(points, together=50).withColumn("place", F.spark_partition_id())
+    places = dealt.groupBy("_group").agg(F.count_distinct("place").alias("places"), F.count("*").alias("n")).collect()
+    assert len(places) == 40 and all(p["places"] <= 2 and p["n"] == 100 for p in places)
+
+
 def test_distance_sums_take_one_row_a_point():
     """However many clusters are tried, so that what is shuffled grows with the points alone."""
     left = pd.DataFrame({"_point": [7, 8], "a": [0.0, 3.0]})

@@ -41,6 +41,8 @@ BLOCK_POINTS = 2048
 WIDER = 8
 # Distinct points of a neighbourhood from which its search starts, about.
 START_POINTS = 2000
+# Distinct points of a neighbourhood that stay together during the search, about.
+TOGETHER = 8192
 
 
 def minmax_scaled(rows: DataFrame, cols: list[str] = CLUSTER_FEATURES, prefix: str = "s_") -> DataFrame:
@@ -194,25 +196,40 @@ def general_clusters(rows: DataFrame, ks=GENERAL_K, seed: int = SEED) -> tuple[D
 
 def _nearest(x: np.ndarray, centres: np.ndarray, ks: list[int]) -> np.ndarray:
     """For each point and k, the place of the nearest of the k centres; ``centres`` holds those of every k in turn."""
-    squares = sum((x[:, None, f] - centres[None, :, f]) ** 2 for f in range(x.shape[1]))
-    return np.stack([part.argmin(axis=1) for part in np.split(squares, np.cumsum(ks)[:-1], axis=1)], axis=1)
+    squares = sum((x[None, :, f] - centres[:, None, f]) ** 2 for f in range(x.shape[1]))
+    return np.stack([part.argmin(axis=0) for part in np.split(squares, np.cumsum(ks)[:-1])], axis=1)
 
 
 def _start_centres(x: np.ndarray, n: np.ndarray, k: int, seed: int) -> np.ndarray:
     """k-means of points that occur ``n`` times each: far-apart starts, then steps until no point changes its cluster."""
     rng = np.random.default_rng(seed)
     centres = x[[rng.choice(len(x), p=n / n.sum())]]
+    apart = np.full(len(x), np.inf)
     while len(centres) < k:
-        apart = n * ((x[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+        apart = np.minimum(apart, n * ((x - centres[-1]) ** 2).sum(axis=1))
         centres = np.vstack([centres, x[rng.choice(len(x), p=apart / apart.sum()) if apart.sum() > 0 else 0]])
-    labels = None
-    while labels is None or (labels != (now := _nearest(x, centres, [k])[:, 0])).any():
-        labels = _nearest(x, centres, [k])[:, 0] if labels is None else now
-        for j in np.unique(labels):
-            centres[j] = np.average(x[labels == j], axis=0, weights=n[labels == j])
+    weighted, labels, before = (x * n[:, None]).T, _nearest(x, centres, [k])[:, 0], None
+    while before is None or (labels != before).any():
+        before, sizes = labels, np.bincount(labels, n, k)
+        held = sizes > 0
+        centres[held] = np.stack([np.bincount(labels, values, k) for values in weighted], axis=1)[held] / sizes[held, None]
+        labels = _nearest(x, centres, [k])[:, 0]
     return centres
 
 
+def _dealt_by_group(points: DataFrame, together: int = TOGETHER) -> DataFrame:
+    """Points of a ``_group`` side by side, larger groups in parts of about ``together``.
+
+    Every place where a group has points sends sums for all its centres in
+    every step of the search; points dealt singly would send them from
+    everywhere.
+    """
+    parts = points.groupBy("_group").agg(F.ceil(F.count(F.lit(1)) / together).alias("_parts"))
+    return (points.join(F.broadcast(parts), "_group")
+            .repartition(_partitions(points), "_group", F.pmod(F.xxhash64("_point"), F.col("_parts")))
+            .sortWithinPartitions("_group").select(*points.columns))
+
+
 def _fit_groups(points: DataFrame, features: list[str], ks: list[int], seed: int, start_points: int) -> dict[int, np.ndarray]:
     """Centres of every ``_group`` for every k: ``sum(ks)`` rows a group, each the mean of the points nearest to it."""
     def start(rows: pd.DataFrame) -> pd.DataFrame:
@@ -270,7 +287,7 @@ def neighborhood_clusters(rows: DataFrame, ks=NEIGHBORHOOD_K, seed: int = SEED,
         F.coalesce(F.try_divide(F.col(c) - F.col(f"_lo_{c}"), F.col(f"_hi_{c}") - F.col(f"_lo_{c}")), F.lit(0.0)).alias(f"s_{c}")
         for c in CLUSTER_FEATURES]).checkpoint()
     points = distinct_points(scaled.where("_group IS NOT NULL"), ["_group", "_rows", *feats])
-    points = points.repartition(_partitions(points), "_point").checkpoint()
+    points = _dealt_by_group(points).checkpoint()
     centres = _fit_groups(points, feats, ks, seed, start_points)
 
     def label(batches):
