@@ -168,7 +168,7 @@ def test_statistics_of_forest_nodes_leave_room_on_an_executor():
     assert 4 * model.forest(pricing.DEFAULT_SETTINGS).getMaxMemoryInMB() <= 1024
 
 
-def test_statistics_of_forest_nodes_fit_a_small_heap_several_times():
+def test_statistics_of_forest_nodes_fit_a_small_heap_several_times(spark):
     # Four tasks on a heap of 1.8 GB, which also holds the rows and the shuffled copies.
     assert 8 * 4 * model.forest(pricing.DEFAULT_SETTINGS).getMaxMemoryInMB() <= 1800
 
