@@ -147,3 +147,56 @@ def test_search_widens_though_no_audited_vector_has_a_link():
     want = units.astype(float) @ units.T.astype(float) >= 0.98
     np.fill_diagonal(want, False)
     assert want.sum() >= 40 and (links == want).all()
+
+
+def test_narrow_beams_are_tried_on_audited_vectors_only():
+    rng = np.random.default_rng(9)
+    vectors, others = rng.normal(size=(3000, 64)), rng.normal(size=(3000, 64))
+    others[::7] = vectors[::7] + rng.normal(size=(429, 64)) * 0.01
+    asked = {}
+
+    class Counting(vector_dedup.Graph):
+        def search(self, queries, width):
+            asked[width] = asked.get(width, 0) + len(queries)
+            return super().search(queries, width)
+
+    graph = Counting((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32))
+    links = vector_dedup.find_links(others, graph, vectors, 0.98)
+    assert len(asked) > 1 and all(n <= vector_dedup.AUDITED for width, n in asked.items() if width < max(asked))
+    assert links.sum() == 429 and links[range(0, 3000, 7), range(0, 3000, 7)].all()
+
+
+def test_a_node_that_no_beam_reaches_does_not_widen_the_search_beside_a_crowd():
+    rng = np.random.default_rng(10)
+    vectors = rng.normal(size=(1500, 16))
+    vectors[500:] = rng.normal(size=16) + rng.normal(size=(1000, 16)) * 0.02
+    vectors[1] = vectors[0] * 1.5
+    widths = set()
+
+    class Hiding(vector_dedup.Graph):
+        def search(self, queries, width):
+            widths.add(width)
+            found, near = super().search(queries, width)
+            return np.where(found == 1, -1, found), np.where(found == 1, -np.inf, near)
+
+    units = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    links = vector_dedup.find_links(vectors, Hiding(units), vectors, 0.98, same=True)
+    assert links[500:, 500:].all() and max(widths) <= 4 * vector_dedup.BEAM
+
+
+def test_crowded_vectors_that_no_graph_link_leads_to_are_found_with_narrow_beams():
+    rng = np.random.default_rng(11)
+    vectors = rng.normal(size=(1500, 16))
+    vectors[1000:] = rng.normal(size=16) + rng.normal(size=(500, 16)) * 0.02
+    widths = set()
+
+    class Watched(vector_dedup.Graph):
+        def search(self, queries, width):
+            widths.add(width)
+            return super().search(queries, width)
+
+    graph = Watched((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32))
+    for layer in graph.layers:
+        layer[np.isin(layer, range(1400, 1440))] = -1
+    links = vector_dedup.find_links(vectors, graph, vectors, 0.98, same=True)
+    assert links[1000:, 1000:].all() and max(widths) <= 4 * vector_dedup.BEAM

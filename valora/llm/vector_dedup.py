@@ -104,6 +104,10 @@ class Graph:
         beam[:, :starts.shape[1]] = starts
         near = np.where(beam >= 0, np.einsum("nd,nkd->nk", queries, self.units[beam]), -np.inf)
         followed = beam < 0
+        # What a beam has dropped was worse than all it holds since, so each query meets a node once.
+        met = np.zeros((len(queries), len(layer)), bool)
+        row, column = np.nonzero(beam >= 0)
+        met[row, beam[row, column]] = True
         while (active := np.flatnonzero(~followed.all(axis=1))).size:
             b, s, f = beam[active], near[active], followed[active]
             lead = np.argsort(np.where(f, np.inf, -s), axis=1, kind="stable")[:, :AHEAD]
@@ -112,8 +116,12 @@ class Graph:
             steps = np.where(open_[:, :, None], layer[np.take_along_axis(b, lead, 1)], -1).reshape(len(active), -1)
             steps = np.sort(steps, axis=1)
             steps[:, 1:][steps[:, 1:] == steps[:, :-1]] = -1
-            steps[(steps[:, :, None] == b[:, None, :]).any(axis=2)] = -1
-            cosines = np.where(steps >= 0, np.einsum("nd,nkd->nk", queries[active], self.units[steps]), -np.inf)
+            steps[met[active[:, None], steps]] = -1
+            row, column = np.nonzero(steps >= 0)
+            new = steps[row, column]
+            met[active[row], new] = True
+            cosines = np.full(steps.shape, -np.inf, near.dtype)
+            cosines[row, column] = np.einsum("nd,nd->n", queries[active[row]], self.units[new])
             all_ids, all_near = np.hstack([b, steps]), np.hstack([s, cosines])
             best = np.argsort(-all_near, axis=1, kind="stable")[:, :width]
             near[active] = np.take_along_axis(all_near, best, 1)
@@ -133,6 +141,23 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _first_width(graph: Graph, queries: np.ndarray, truth: np.ndarray, nearest: np.ndarray, loose: np.float32) -> int:
+    """The beam width at which audited queries alone find enough, so that the others needn't be asked with narrower ones.
+
+    Queries in crowds count as if they found everything: what they reach is known once all are asked.
+    """
+    width, row = BEAM, np.arange(len(queries))
+    while width < truth.shape[1]:
+        found, near = graph.search(queries, width)
+        hits = np.zeros(truth.shape, bool)
+        hits[np.repeat(row, found.shape[1])[found.ravel() >= 0], found[found >= 0]] = True
+        hits[(near >= loose).all(axis=1)] = True
+        if (hits & truth).sum() >= LEAST_RECALL * truth.sum() and hits[row, nearest].mean() >= LEAST_NEAREST:
+            break
+        width *= 2
+    return width
+
+
 def find_links(asking: np.ndarray, graph: Graph, vectors: np.ndarray, threshold: float, same: bool = False) -> np.ndarray:
     """Matrix of links from ``asking`` vectors to the graph's, with cosines checked in double precision.
 
@@ -141,7 +166,7 @@ def find_links(asking: np.ndarray, graph: Graph, vectors: np.ndarray, threshold:
     linked or not, so that an audit also tells something where links are few.
     If both sides are the ``same``, a vector itself counts as neither.  Queries whose beam holds nothing but
     links lie in crowds wider than the beam: they are compared with all
-    vectors that such queries reached.
+    vectors that such queries reached, and with those whose graph links lead there.
     """
     queries, loose = _unit(asking).astype(np.float32), np.float32(threshold - 1e-5)
     audited = np.unique(np.linspace(0, len(asking) - 1, AUDITED).astype(int))
@@ -149,7 +174,7 @@ def find_links(asking: np.ndarray, graph: Graph, vectors: np.ndarray, threshold:
     if same:
         cosines[np.arange(len(audited)), audited] = -np.inf
     truth, nearest = cosines >= threshold, cosines.argmax(axis=1)
-    width = BEAM
+    width = _first_width(graph, queries[audited], truth, nearest, loose)
     while True:
         near_found = np.zeros(len(audited), bool)
         links = np.zeros((len(asking), len(vectors)), bool)
@@ -161,7 +186,9 @@ def find_links(asking: np.ndarray, graph: Graph, vectors: np.ndarray, threshold:
             crowded[at:at + BATCH] = (near >= loose).all(axis=1)
             here = np.flatnonzero((audited >= at) & (audited < at + BATCH))
             near_found[here] = (found[audited[here] - at] == nearest[here, None]).any(axis=1)
-        reached = np.flatnonzero(links[crowded].any(axis=0))
+        # Nodes in the midst of a crowd may have no links to them, only links to it.
+        reached, steps = links[crowded].any(axis=0), graph.layers[0]
+        reached = np.flatnonzero(reached | (reached[steps] & (steps >= 0)).any(axis=1))
         for part in np.array_split(np.flatnonzero(crowded), 1 + crowded.sum() // BATCH):
             links[np.ix_(part, reached)] |= queries[part] @ graph.units[reached].T >= loose
         row, column = np.nonzero(links)
